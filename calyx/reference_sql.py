@@ -1,0 +1,2 @@
+"""Placeholder; filled below."""
+ORACLE_SQL: dict[str, str] = {}
