@@ -32,10 +32,19 @@ def clean_label_text(value: str | None) -> str | None:
     return _RUNS.sub("-", unicodedata.normalize("NFC", value).strip().lower())
 
 
-@F.pandas_udf(StringType())
-def clean_label(labels: pd.Series) -> pd.Series:
-    """Vectorised :func:`clean_label_text`."""
-    return labels.map(clean_label_text, na_action="ignore")
+def _clean_label_udf():
+    """The vectorised cleaner, built as a closure so executors need no copy of this package."""
+    def clean(labels: pd.Series) -> pd.Series:
+        import re as _re
+        import unicodedata as _ud
+        runs = _re.compile(r"[ _]+")
+        return labels.map(lambda v: runs.sub("-", _ud.normalize("NFC", v).strip().lower()), na_action="ignore")
+    return F.pandas_udf(clean, StringType())
+
+
+def clean_label(labels: Column) -> Column:
+    """Column of cleaned spellings (see :func:`clean_label_text`)."""
+    return _clean_label_udf()(labels)
 
 
 def label_code_map(labels: DataFrame, taxa: DataFrame, label_col: str = "label",
