@@ -43,9 +43,14 @@ class MinMaxModel:
         return spark.createDataFrame(rows, "feature string, min double, max double, lo double, hi double")
 
 
+def _number(c: str) -> Column:
+    """The column with NaN treated as missing (Spark orders NaN above every number)."""
+    return F.when(~F.isnan(c), F.col(c))
+
+
 def minmax_fit(df: DataFrame, cols: Sequence[str], lo: float = 0.0, hi: float = 1.0) -> MinMaxModel:
-    """Learn each column's min and max (one aggregation)."""
-    row = collect_bounded(df.agg(*[F.min(c) for c in cols], *[F.max(c) for c in cols]), 1)[0]
+    """Learn each column's min and max (one aggregation); NaN is ignored by the fit."""
+    row = collect_bounded(df.agg(*[F.min(_number(c)) for c in cols], *[F.max(_number(c)) for c in cols]), 1)[0]
     d = len(cols)
     return MinMaxModel(tuple(cols), tuple(row[:d]), tuple(row[d:]), lo, hi)
 
@@ -123,7 +128,7 @@ class RangeUnitModel:
 
 
 def range_unit_fit(df: DataFrame, cols: Sequence[str]) -> RangeUnitModel:
-    """Fit :class:`RangeUnitModel`: min and sample stddev of each raw column."""
-    row = collect_bounded(df.agg(*[F.min(c) for c in cols], *[F.stddev_samp(c) for c in cols]), 1)[0]
+    """Fit :class:`RangeUnitModel`: min (NaN ignored) and sample stddev of each raw column."""
+    row = collect_bounded(df.agg(*[F.min(_number(c)) for c in cols], *[F.stddev_samp(c) for c in cols]), 1)[0]
     d = len(cols)
     return RangeUnitModel(tuple(cols), tuple(row[:d]), tuple(0.0 if s is None else s for s in row[d:]))
