@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from calyx.functions.features import FEATURES
 from calyx.operators.readings import with_specimen_taxon
+from calyx.operators.sequence import with_previous
 from calyx.plans import common
 
 
@@ -54,10 +55,13 @@ def first_reading_per_specimen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_gap_per_specimen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours since the previous current reading of the same specimen."""
+    """Hours since the previous current reading of the same specimen.
+
+    Order is ``(measured_at, reading_id)`` within a specimen. Computed with
+    :func:`calyx.operators.sequence.with_previous`, so a specimen with a
+    large share of the readings is still split over many tasks.
+    """
     cur = common.current(spark, data_dir).select("reading_id", "specimen_id", "measured_at")
-    w = Window.partitionBy("specimen_id").orderBy("measured_at", "reading_id")
-    prev = cur.withColumn("prev_reading_id", F.lag("reading_id").over(w)) \
-        .withColumn("_prev_at", F.lag("measured_at").over(w))
-    gap = F.timestamp_diff("MICROSECOND", F.col("_prev_at"), F.col("measured_at")) / F.lit(3_600_000_000.0)
+    prev = with_previous(cur, "specimen_id", ["measured_at", "reading_id"], ["reading_id", "measured_at"])
+    gap = F.timestamp_diff("MICROSECOND", F.col("prev_measured_at"), F.col("measured_at")) / F.lit(3_600_000_000.0)
     return prev.select("reading_id", "specimen_id", "prev_reading_id", gap.alias("gap_hours"))

@@ -316,3 +316,17 @@ def test_label_cleaning(spark):
     assert got == {"Florens_Alba": "florens-alba", nbsp: "florens-alba", decomposed: composed,
                    composed: composed, "florens-rosee": None, "FLORENS  _ REGIA": "florens-regia",
                    "unknown": None, "": None}
+
+
+def test_previous_row_with_a_hot_key(spark):
+    from calyx.operators.sequence import with_previous
+    # Key 1 holds most rows; few partitions force its rows across partition boundaries.
+    rows = [(1, t, i) for i, t in enumerate(range(0, 300, 3))] + [(2, 5, 1000), (2, 1, 1001), (3, 7, 1002)]
+    df = spark.createDataFrame(rows, "k int, t int, id int")
+    got = {r["id"]: r["prev_id"] for r in with_previous(df, "k", ["t", "id"], ["id"], partitions=7).collect()}
+    want = {}
+    for k in (1, 2, 3):
+        ordered = sorted((t, i) for kk, t, i in rows if kk == k)
+        for j, (_, i) in enumerate(ordered):
+            want[i] = ordered[j - 1][1] if j else None
+    assert got == want
