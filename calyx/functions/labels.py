@@ -52,8 +52,9 @@ def label_code_map(labels: DataFrame, taxa: DataFrame, label_col: str = "label",
     """``(label, taxon_code)`` for every distinct non-null label in ``labels``.
 
     ``taxon_code`` is null when the cleaned label is not a code of ``taxa``.
-    The distinct labels are few; when they fit under ``max_labels`` they are
-    held as a local relation so joins against them broadcast.
+    Pass the raw delivery table: its distinct labels cover every derived
+    frame, and collecting them is one light scan with map-side distinct.
+    When they fit under ``max_labels`` the map is broadcast.
     """
     distinct = labels.select(F.col(label_col).alias("label")).where(F.col("label").isNotNull()).distinct()
     codes = taxa.select(F.col("taxon_code").alias("_code")).distinct()
@@ -67,13 +68,8 @@ def with_taxon_code(df: DataFrame, code_map: DataFrame, label_col: str = "label"
                     out: str = "taxon_code") -> DataFrame:
     """Attach the canonical code of ``df[label_col]`` (null when unknown)."""
     m = code_map.select(F.col("label").alias("_lbl"), F.col("taxon_code").alias(out))
-    return df.join(m, df[label_col].eqNullSafe(m["_lbl"]), "left").drop("_lbl")
-
-
-def canonical_code(df: DataFrame, taxa: DataFrame, label_col: str = "label",
-                   out: str = "taxon_code") -> DataFrame:
-    """Map the labels of an (already aggregated) frame to canonical codes."""
-    return with_taxon_code(df, label_code_map(df, taxa, label_col), label_col, out)
+    # The map holds non-null labels only, so a null label finds no code.
+    return df.join(m, df[label_col] == m["_lbl"], "left").drop("_lbl")
 
 
 def strip_cr(col: Column) -> Column:

@@ -95,7 +95,7 @@ def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority cleaned taxon and purity of each cluster (saved starting centres)."""
     scaled, fit = given_centres_fit(spark, data_dir)
     pairs = contingency(assign(scaled, FEATURES, fit.centres), "cluster", "label")
-    codes = label_code_map(pairs, common.taxa(spark, data_dir))
+    codes = label_code_map(common.readings(spark, data_dir), common.taxa(spark, data_dir))
     coded = with_taxon_code(pairs, codes).where(F.col("taxon_code").isNotNull()) \
         .groupBy("cluster", "taxon_code").agg(F.sum("n").alias("n"))
     return purity(coded, "cluster", "taxon_code")

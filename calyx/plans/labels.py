@@ -16,14 +16,16 @@ from calyx.operators.readings import with_specimen_taxon
 from calyx.plans import common
 
 
-def _coded(df: DataFrame, taxa: DataFrame) -> DataFrame:
-    return with_taxon_code(df, label_code_map(df, taxa), "label", "taxon_code")
+def _coded(spark: SparkSession, data_dir: str, df: DataFrame, out: str = "taxon_code") -> DataFrame:
+    """Attach the cleaned code of ``df.label``, via the map of all delivered spellings."""
+    codes = label_code_map(common.readings(spark, data_dir), common.taxa(spark, data_dir))
+    return with_taxon_code(df, codes, "label", out)
 
 
 def canonical_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current readings per cleaned taxon code (null for unknown or missing labels)."""
     per_label = common.current(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
-    return _coded(per_label, common.taxa(spark, data_dir)).groupBy("taxon_code") \
+    return _coded(spark, data_dir, per_label).groupBy("taxon_code") \
         .agg(F.sum("_n").cast("bigint").alias("n"))
 
 
@@ -31,7 +33,7 @@ def label_variant_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct typed label with its cleaned code, usage count and exactness."""
     per_label = common.readings(spark, data_dir).where(F.col("label").isNotNull()) \
         .groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    return _coded(per_label, common.taxa(spark, data_dir)).select(
+    return _coded(spark, data_dir, per_label).select(
         "label", "taxon_code", "n", F.coalesce(F.col("label") == F.col("taxon_code"), F.lit(False))
         .alias("is_canonical"))
 
@@ -40,7 +42,7 @@ def label_vs_curated_taxon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned field label against the specimen's curated taxon, counted."""
     per = common.current(spark, data_dir).groupBy("label", "specimen_id").agg(F.count(F.lit(1)).alias("_n"))
     per = with_specimen_taxon(per, common.specimens(spark, data_dir), "taxon_code")
-    coded = with_taxon_code(per, label_code_map(per, common.taxa(spark, data_dir)), "label", "label_code")
+    coded = _coded(spark, data_dir, per, "label_code")
     return coded.groupBy("label_code", "taxon_code").agg(F.sum("_n").cast("bigint").alias("n"))
 
 
@@ -49,7 +51,7 @@ def monthly_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     per = common.valid(spark, data_dir).groupBy(
         F.trunc(F.to_date("measured_at"), "month").alias("month"), "label").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in FEATURES])
-    coded = _coded(per, common.taxa(spark, data_dir))
+    coded = _coded(spark, data_dir, per)
     return coded.groupBy("month", "taxon_code").agg(
         F.sum("_n").cast("bigint").alias("n"),
         *[(F.sum(f"_s_{c}") / F.sum("_n")).alias(c) for c in FEATURES])
@@ -60,7 +62,7 @@ def taxon_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     per = common.current(spark, data_dir).groupBy("site_id", "label").agg(F.count(F.lit(1)).alias("_n"))
     site = common.sites(spark, data_dir).select(F.col("site_id").alias("_site"), "region_code")
     per = per.join(site, per["site_id"] == site["_site"], "left")
-    coded = _coded(per, common.taxa(spark, data_dir)).groupBy("region_code", "taxon_code") \
+    coded = _coded(spark, data_dir, per).groupBy("region_code", "taxon_code") \
         .agg(F.sum("_n").cast("bigint").alias("n"))
     from pyspark.sql import Window
     region = Window.partitionBy("region_code")
