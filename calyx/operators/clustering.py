@@ -108,24 +108,31 @@ def all_models(centre_sets: DataFrame, cols: Sequence[str]) -> dict[int, dict[in
     return models
 
 
-def seeded_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int,
-                  max_iter: int = 20, tol: float = 1e-4):
+def feature_vectors(df: DataFrame, cols: Sequence[str], out: str = "_features") -> DataFrame:
+    """The columns packed into one MLlib vector column (and nothing else)."""
+    from pyspark.ml.feature import VectorAssembler
+    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df.select(*cols)).select(out)
+
+
+def seeded_kmeans(df: DataFrame, cols: Sequence[str] | None, k: int, seed: int,
+                  max_iter: int = 20, tol: float = 1e-4, vectors: DataFrame | None = None):
     """MLlib k-means (k-means|| initialisation), as the original workflow fits it.
 
-    Returns the fitted ``KMeansModel``; the features are assembled into a
-    vector column internally. Results depend on partitioning as well as
-    the seed.
+    Returns the fitted ``KMeansModel``. Pass ``vectors`` (from
+    :func:`feature_vectors`, already persisted) to fit several models on
+    one assembled copy; otherwise the columns are assembled and persisted
+    for this fit. Results depend on partitioning as well as the seed.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
 
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df.select(*cols))
-    vec = vec.select("_features").persist(StorageLevel.MEMORY_AND_DISK)
+    owned = vectors is None
+    vec = feature_vectors(df, cols).persist(StorageLevel.MEMORY_AND_DISK) if owned else vectors
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=vec.columns[0],
                        predictionCol="_prediction").fit(vec)
     finally:
-        vec.unpersist()
+        if owned:
+            vec.unpersist()
     return model
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +11,9 @@ from calyx.functions.features import FEATURES
 from calyx.functions.labels import label_code_map, with_taxon_code
 from calyx.operators.bounded import collect_bounded
 from calyx.operators.clustering import (
-    all_models, assign, centres_of_model, lloyd, model_centres, seeded_kmeans)
-from calyx.operators.evaluation import contingency, purity, silhouette, silhouette_per_cluster
+    all_models, assign, centres_of_model, feature_vectors, lloyd, model_centres, seeded_kmeans)
+from calyx.operators.evaluation import (
+    cluster_stats, contingency, purity, silhouette, silhouette_per_cluster, with_silhouette)
 from calyx.operators.readings import with_specimen_taxon
 from calyx.operators.scaling import range_unit_fit
 from calyx.plans import common
@@ -139,20 +141,26 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> DataFr
 
     One row per k: n rows, the squared-distance silhouette, the mean
     squared distance to the assigned centre, and the number of non-empty
-    clusters.
+    clusters. The scaled rows are assembled and cached once for all fits.
     """
     base = valid_base(spark, data_dir, ("reading_id",))
-    scaled = range_unit_fit(base, FEATURES).transform(base)
+    scaled = range_unit_fit(base, FEATURES).transform(base).select(*FEATURES)
+    vectors = feature_vectors(scaled, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
-    for k in ks:
-        centres = model_centres(seeded_kmeans(scaled, FEATURES, k=k, seed=SEED))
-        assigned = assign(scaled, FEATURES, centres, "cluster", "sq_distance")
-        sil = silhouette(assigned, FEATURES, "cluster")
-        spread = assigned.agg(F.avg("sq_distance").alias("mean_sq_distance"),
-                              F.count_distinct("cluster").alias("n_clusters"))
-        row_s = collect_bounded(sil, 1)[0]
-        row_d = collect_bounded(spread, 1)[0]
-        parts.append((k, row_s["n"], row_s["silhouette"], row_d["mean_sq_distance"], row_d["n_clusters"]))
+    try:
+        for k in ks:
+            centres = model_centres(seeded_kmeans(None, None, k=k, seed=SEED, vectors=vectors))
+            assigned = assign(rows, FEATURES, centres, "cluster", "sq_distance")
+            stats = cluster_stats(assigned, FEATURES, "cluster")
+            scored = with_silhouette(assigned, FEATURES, "cluster", stats, (), "_s")
+            r = collect_bounded(scored.agg(
+                F.count(F.lit(1)).alias("n"), F.avg("_s").alias("silhouette"),
+                F.avg("sq_distance").alias("mean_sq_distance")), 1)[0]
+            parts.append((k, r["n"], r["silhouette"], r["mean_sq_distance"], len(stats.get((), {}))))
+    finally:
+        vectors.unpersist()
+        rows.unpersist()
     return spark.createDataFrame(
         parts, "k int, n bigint, silhouette double, mean_sq_distance double, n_clusters bigint")
 

@@ -20,18 +20,18 @@ def current_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split current readings: valid rows to a clean table, the rest to a quarantine.
+    """Split current readings into a clean table and a quarantine with the reason.
 
-    Both tables are written; the quarantine (reading_id, revision, reason,
-    n_bad) is returned.
+    One pass and one write: the checked rows are written partitioned by
+    ``status`` (``clean`` or ``quarantine``), so ``<table>/status=clean`` is
+    the clean table. The quarantine (reading_id, revision, reason, n_bad) is
+    returned.
     """
     reason, n_bad = quarantine_reason(FEATURES)
-    cur = common.current(spark, data_dir).withColumn("reason", reason).withColumn("n_bad", n_bad)
-    # One pass over the deduplicated rows feeds both writes.
-    staged = write_table(cur, "current_checked", sort_by=["reading_id"])
-    write_table(staged.where(F.col("reason").isNull()).drop("reason", "n_bad"), "clean_readings")
-    return write_table(staged.where(F.col("reason").isNotNull())
-                       .select("reading_id", "revision", "reason", "n_bad"), "quarantine")
+    checked = common.current(spark, data_dir).withColumn("reason", reason).withColumn("n_bad", n_bad) \
+        .withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    table = write_table(checked, "checked_readings", partition_by=["status"])
+    return table.where(F.col("status") == "quarantine").select("reading_id", "revision", "reason", "n_bad")
 
 
 def reading_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -58,7 +58,8 @@ def fresh_path(spark: SparkSession, kind: str, name: str) -> str:
     return f"{shared_dir(spark)}/calyx/{kind}/{name}-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, name: str, sort_by: list[str] | None = None,
+                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet under the shared folder and read it back.
 
     The returned DataFrame has no lineage beyond the written files, so a
@@ -67,5 +68,8 @@ def write_table(df: DataFrame, name: str, sort_by: list[str] | None = None) -> D
     spark = df.sparkSession
     path = fresh_path(spark, "tables", name)
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("errorifexists").parquet(path)
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)
