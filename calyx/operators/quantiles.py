@@ -49,6 +49,11 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     by_schema = [f"`{k}` {df.schema[k].dataType.simpleString()}" for k in by]
     long = df.select(*by, *cols).unpivot(by, list(cols), "feature", "value") \
         .where(F.col("value").isNotNull() & ~F.isnan("value"))
+    sizes = collect_bounded(long.groupBy(*by, "feature").agg(F.count("value").alias("n")),
+                            max_groups, "quantile groups")
+    if all(r["n"] <= max_bracket_rows for r in sizes):
+        return _small_groups(spark, long, sizes, probs, by, by_schema)
+
     eps = 3.0 / accuracy
     edges = sorted({min(max(p + s * eps, 0.0), 1.0) for p in probs for s in (-1, 1)})
     stats = collect_bounded(
@@ -128,3 +133,24 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counted.withColumn("cum", F.sum("c").over(w)).where(F.col("cum") >= F.col("need")) \
         .groupBy(*by, "feature", "p").agg(F.min("value").alias("value"))
+
+
+def _small_groups(spark, long: DataFrame, sizes, probs, by, by_schema) -> DataFrame:
+    """Every group holds at most the bracket limit: rank the distinct values directly.
+
+    Values are counted per ``(group, feature, value)``, a running sum over
+    the distinct values of each group gives the rank reached, and the
+    first value reaching each target rank is picked. No approximate pass
+    is needed.
+    """
+    targets = spark.createDataFrame(
+        [tuple(r[k] for k in by) + (r["feature"], float(p), rank_of(p, r["n"])) for r in sizes for p in probs],
+        ", ".join(by_schema + ["feature string", "p double", "need long"]))
+    counted = long.groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(*by, "feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("cum", F.sum("c").over(w))
+    t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in by], F.col("feature").alias("_tf"), "p", "need")
+    cond = [ranked["feature"] == t["_tf"], ranked["cum"] >= t["need"]] + \
+        [ranked[k].eqNullSafe(t[f"_t_{k}"]) for k in by]
+    return ranked.join(F.broadcast(t), cond, "inner").groupBy(*by, "feature", "p") \
+        .agg(F.min("value").alias("value"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calyx.functions.features import FEATURES, all_ok, is_ok_value, stack_rows
-from calyx.operators.readings import current_readings, quarantine_reason
+from calyx.operators.readings import quarantine_reason
 from calyx.plans import common
 from calyx.session import write_table
 

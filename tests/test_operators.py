@@ -85,16 +85,18 @@ def brute_quantile(values, p):
 def test_exact_quantiles_match_sorting(spark, values, probs):
     vals = [v / 4.0 for v in values]
     df = spark.createDataFrame([(i % 3, v) for i, v in enumerate(vals)], "g int, x double")
-    # A tiny bracket limit and a coarse sketch force the narrowing and reopening paths.
-    out = exact_quantiles(df, ["x"], probs, by=["g"], accuracy=50, max_bracket_rows=7).collect()
-    got = {(r["g"], r["p"]): r["value"] for r in out}
-    for g in range(3):
-        group = [v for i, v in enumerate(vals) if i % 3 == g]
-        for p in probs:
-            if group:
-                assert got[(g, p)] == brute_quantile(group, p)
-            else:
-                assert (g, p) not in got
+    # A tiny bracket limit and a coarse sketch force the narrowing and reopening paths;
+    # the default limit takes the direct path for small groups.
+    for kwargs in ({"accuracy": 50, "max_bracket_rows": 7}, {}):
+        out = exact_quantiles(df, ["x"], probs, by=["g"], **kwargs).collect()
+        got = {(r["g"], r["p"]): r["value"] for r in out}
+        for g in range(3):
+            group = [v for i, v in enumerate(vals) if i % 3 == g]
+            for p in probs:
+                if group:
+                    assert got[(g, p)] == brute_quantile(group, p)
+                else:
+                    assert (g, p) not in got
 
 
 def test_approx_quantiles_rank_error(spark):
