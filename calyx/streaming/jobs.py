@@ -140,7 +140,10 @@ def site_hourly_loads(deliveries: DataFrame, root: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Rows and late rows per site and hour of load time."""
     delay = F.timestamp_diff("MICROSECOND", F.col("measured_at"), F.col("loaded_at"))
-    keyed = deliveries.select("site_id", F.date_trunc("hour", "loaded_at").alias("hour"),
+    ts = F.col("loaded_at")
+    # Truncated from its own fields, so the hour stays timestamp_ntz whatever the session zone.
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    keyed = deliveries.select("site_id", hour.alias("hour"),
                               (delay > DAY_MICROS).alias("_late"))
     return running_counts(keyed, ["site_id", "hour"],
                           [F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("_late"), 1)).alias("n_late")],
