@@ -67,21 +67,65 @@ def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 # Merge of delivered records into a table of current readings.
+#
+# Layout under the table root: ``batches/batch_id=<b>`` holds each batch
+# collapsed to one row per reading; ``snapshots/upto=<b>`` holds the merged
+# table as of batch b. Every ``compact_every`` batches the job writes a new
+# snapshot from the previous one and the batches since, so a reader scans
+# one snapshot plus a few recent batches however long the stream has run.
+
+def _latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Batch id of the newest snapshot (strictly before ``before`` when given)."""
+    try:
+        snaps = spark.read.parquet(f"{root}/snapshots").select("upto").distinct()
+    except Exception as err:  # no snapshot written yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    if before is not None:
+        snaps = snaps.where(F.col("upto") < before)
+    return snaps.agg(F.max("upto")).first()[0]
+
+
+def _merged(spark: SparkSession, root: str, upto: int | None, schema: str) -> DataFrame:
+    """Current readings from the newest snapshot at or before ``upto`` and the batches after it."""
+    snap = _latest_snapshot(spark, root, None if upto is None else upto + 1)
+    batches = _read_batches(spark, f"{root}/batches", schema)
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") <= upto)
+    parts = batches
+    if snap is not None:
+        parts = batches.where(F.col("batch_id") > snap)
+        snapshot = spark.read.parquet(f"{root}/snapshots/upto={snap}").withColumn("batch_id", F.lit(-1))
+        parts = parts.unionByName(snapshot)
+    return current_readings(parts.drop("batch_id"))
+
 
 def upsert_current_readings(deliveries: DataFrame, table_root: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, compact_every: int = 10,
+                            schema: str | None = None) -> StreamingQuery:
     """Merge arriving records by reading_id, keeping the highest revision.
 
-    Each batch is collapsed to one row per reading before it is written, so
-    a batch folder holds at most one row per reading.
+    Each batch is collapsed to one row per reading and written to its own
+    folder; every ``compact_every`` batches the merged table is written as
+    a snapshot. Replaying a batch rewrites the same folders with the same
+    rows.
     """
-    writer = deliveries.writeStream.foreachBatch(batch_folder_writer(table_root, current_readings))
-    return _start(writer, checkpoint, available_now)
+    spark = deliveries.sparkSession
+    ddl = schema or ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in deliveries.schema.fields)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        current_readings(batch).write.mode("overwrite").parquet(f"{table_root}/batches/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _merged(spark, table_root, batch_id, ddl).write.mode("overwrite") \
+                .parquet(f"{table_root}/snapshots/upto={batch_id}")
+
+    return _start(deliveries.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_current_table(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    """The merged table: the highest revision of every reading over all batches."""
-    return current_readings(_read_batches(spark, table_root, schema).drop("batch_id"))
+    """The merged table: the highest revision of every reading delivered so far."""
+    return _merged(spark, table_root, None, schema)
 
 
 # Upload lines parsed as they arrive.

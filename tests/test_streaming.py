@@ -46,11 +46,15 @@ def run_twice(spark, df, scratch, start_job):
     start_job(stream).awaitTermination()
 
 
-def test_upsert_survives_restart(spark, deliveries, scratch):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_upsert_survives_restart(spark, deliveries, scratch, compact_every):
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    run_twice(spark, deliveries, scratch, lambda s: jobs.upsert_current_readings(s, out, ck))
+    run_twice(spark, deliveries, scratch,
+              lambda s: jobs.upsert_current_readings(s, out, ck, compact_every=compact_every))
     got = jobs.read_current_table(spark, out, SCHEMA)
     assert diff_rows(got.collect(), current_readings(deliveries).collect()) == []
+    if compact_every:
+        assert os.path.isdir(f"{out}/snapshots")
 
 
 def test_label_day_counts_no_double_count(spark, deliveries, scratch):
