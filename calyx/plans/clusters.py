@@ -13,7 +13,7 @@ from calyx.operators.bounded import collect_bounded
 from calyx.operators.clustering import (
     all_models, assign, centres_of_model, feature_vectors, lloyd, model_centres, seeded_kmeans)
 from calyx.operators.evaluation import (
-    cluster_stats, contingency, purity, silhouette, silhouette_per_cluster, with_silhouette)
+    adjusted_rand, cluster_stats, contingency, purity, silhouette, silhouette_per_cluster, with_silhouette)
 from calyx.operators.readings import with_specimen_taxon
 from calyx.operators.scaling import range_unit_fit
 from calyx.plans import common
@@ -276,3 +276,20 @@ def embedding_label_centroid_crosstab(spark: SparkSession, data_dir: str) -> Dat
     best = near[0] if len(near) == 1 else F.least(*near)
     return contingency(usable.select("label", best.getField("assigned").alias("assigned")),
                        "label", "assigned")
+
+
+def model_taxon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted Rand index of each saved model's assignment against the curated taxa.
+
+    Valid current readings whose specimen has a curated taxon are assigned
+    to the nearest centre of every saved model (raw units, one pass for all
+    models); the taxon-by-cluster counts of each model give its agreement
+    with the curation, 1 for a perfect match and about 0 for chance.
+    """
+    models = all_models(common.centre_sets(spark, data_dir), FEATURES)
+    rows = with_specimen_taxon(common.valid(spark, data_dir).select("specimen_id", *FEATURES),
+                               common.specimens(spark, data_dir)).where(F.col("taxon_code").isNotNull())
+    scored = rows.select("taxon_code", F.explode(_model_assignments(models)).alias("m")).select(
+        F.col("m.model_id").alias("model_id"), F.col("m.near.cluster").alias("cluster"), "taxon_code")
+    pairs = scored.groupBy("model_id", "taxon_code", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    return adjusted_rand(pairs, "taxon_code", "cluster", by=["model_id"])

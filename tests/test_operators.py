@@ -332,3 +332,30 @@ def test_previous_row_with_a_hot_key(spark):
         for j, (_, i) in enumerate(ordered):
             want[i] = ordered[j - 1][1] if j else None
     assert got == want
+
+
+def brute_ari(a, b):
+    from itertools import combinations
+    pairs = list(combinations(range(len(a)), 2))
+    same_a = [a[i] == a[j] for i, j in pairs]
+    same_b = [b[i] == b[j] for i, j in pairs]
+    index = sum(x and y for x, y in zip(same_a, same_b))
+    sa, sb, total = sum(same_a), sum(same_b), len(pairs)
+    expected = sa * sb / total
+    top = (sa + sb) / 2
+    return None if top == expected else (index - expected) / (top - expected)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 4)), min_size=2, max_size=40))
+def test_adjusted_rand_matches_pair_counting(spark, rows):
+    from calyx.operators.evaluation import adjusted_rand
+    df = spark.createDataFrame([(a, b) for a, b in rows], "a int, b int")
+    pairs = df.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    got = adjusted_rand(pairs, "a", "b").collect()[0]
+    want = brute_ari([a for a, _ in rows], [b for _, b in rows])
+    assert got["n"] == len(rows)
+    if want is None:
+        assert got["ari"] is None
+    else:
+        assert got["ari"] == pytest.approx(want, abs=1e-12)
