@@ -65,4 +65,4 @@ WITH RECURSIVE cur AS (
     SELECT *, sum(n) OVER (PARTITION BY cluster) AS total,
         row_number() OVER (PARTITION BY cluster ORDER BY n DESC, taxon_code) AS rn FROM coded
 )
-SELECT cluster, total AS n, taxon_code AS top_label, n AS top_n, n / total AS purity FROM ranked WHERE rn = 1
+SELECT cluster, CAST(total AS BIGINT) AS n, taxon_code AS top_label, n AS top_n, n / total AS purity FROM ranked WHERE rn = 1

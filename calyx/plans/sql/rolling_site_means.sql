@@ -13,6 +13,6 @@ WITH cur AS (
     FROM valid GROUP BY 1, 2
 )
 SELECT site_id, day,
-    sum(n) OVER w AS n_30d, sum(s) OVER w / sum(n) OVER w AS mean_petal_length_30d
+    CAST(sum(n) OVER w AS BIGINT) AS n_30d, sum(s) OVER w / sum(n) OVER w AS mean_petal_length_30d
 FROM days
 WINDOW w AS (PARTITION BY site_id ORDER BY day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
