@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calyx.functions.distance import array_sq_distance, nearest_centre
@@ -172,8 +172,8 @@ def nearest_centre_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("reading_id", "cluster", "sq_distance")
 
 
-def _model_assignments(models: dict) -> DataFrame:
-    """Array of ``(model_id, cluster, sq_distance)``: one element per saved model."""
+def _model_assignments(models: dict) -> Column:
+    """Array of ``struct(model_id, near: struct(sq_distance, cluster))``, one element per saved model."""
     return F.array(*[
         F.struct(F.lit(mid).cast("bigint").alias("model_id"),
                  nearest_centre(FEATURES, centres).alias("near"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calyx.functions.features import FEATURES, to_long
+from calyx.functions.features import FEATURES
 from calyx.operators.bounded import bounded_local
 from calyx.operators.readings import with_specimen_taxon
 from calyx.operators.scaling import minmax_fit, range_unit_fit, standard_fit
@@ -46,7 +46,7 @@ def standardised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_unit_fit(v, FEATURES).transform(v)
 
 
-def _group_stats_join(df: DataFrame, stats: DataFrame, key: str, max_groups: int = 1_000_000) -> DataFrame:
+def _group_stats_join(df: DataFrame, stats: DataFrame, key: str, max_groups: int = 100_000) -> DataFrame:
     """Join per-group statistics back to the rows of each group.
 
     The statistics have one row per group; when that is small it is held
@@ -110,7 +110,3 @@ def stratified_sample_by_taxon(spark: SparkSession, data_dir: str,
                             common.specimens(spark, data_dir))
     return v.where(F.rand(seed) < F.lit(fraction)).select("reading_id", "taxon_code", *FEATURES)
 
-
-def unpivoted_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid current readings in long form ``(reading_id, feature, value)``."""
-    return to_long(common.valid(spark, data_dir).select("reading_id", *FEATURES), ["reading_id"])
