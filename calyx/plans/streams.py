@@ -23,8 +23,19 @@ READINGS_SCHEMA = ("reading_id bigint, revision int, specimen_id bigint, site_id
                    "measured_at timestamp_ntz, loaded_at timestamp_ntz, note string")
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
+    """The table as a file stream: its folder of part files, or the one file by name."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    if _is_directory(spark, path):
+        return jobs.read_stream(spark, path, schema)
     return jobs.read_stream(spark, data_dir, schema, glob=f"{table}.parquet")
 
 

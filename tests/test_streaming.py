@@ -106,3 +106,12 @@ def test_kmeans_updates_replay_gives_same_centres(spark, deliveries, scratch):
     # Total weight after the last batch is bounded by the valid rows delivered.
     valid = deliveries.where(all_ok(FEATURES)).count()
     assert 0 < sum(r["weight"] for r in first) <= valid
+
+
+def test_stream_reads_a_table_folder(spark, deliveries, scratch):
+    from calyx.plans import streams
+    # A data folder whose table is a directory of part files, as large tables are stored.
+    deliveries.repartition(3).write.parquet(f"{scratch}/data/specimen_readings.parquet")
+    got = streams.stream_label_day_counts(spark, f"{scratch}/data")
+    want = deliveries.groupBy(F.to_date("measured_at").alias("day"), "label").count()
+    assert diff_rows(got.collect(), want.collect()) == []
