@@ -11,7 +11,9 @@ and restarted at any point without losing or double-counting rows:
   folders (the highest revision per reading, or the latest running value
   per key), so the merge is the same whatever the batching or the order.
 * Deduplication and running aggregates keep their state in the state
-  store (RocksDB), which is checkpointed with the offsets.
+  store (RocksDB), which is checkpointed with the offsets. Exact
+  deduplication keeps every key; see :func:`distinct_records` for the
+  bounded form when copies are known to arrive close together.
 """
 
 from __future__ import annotations
@@ -196,11 +198,35 @@ def site_hourly_loads(deliveries: DataFrame, root: str, checkpoint: str,
 
 # Append-only outputs with deduplicated records.
 
+RECORD_KEY = ("reading_id", "revision")
+
+
+def distinct_records(deliveries: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+    """Each delivered ``(reading_id, revision)`` once.
+
+    With no horizon every key ever seen stays in the state store, so a
+    copy is dropped however late it comes; the state grows with the number
+    of distinct records and is spread over the state partitions. When
+    copies are known to be loaded within ``copy_horizon`` (for example
+    ``"7 days"``) of each other, a watermark on ``loaded_at`` lets the
+    state of a key expire once the stream has moved that far past it.
+    Records loaded more than the horizon before the newest load seen are
+    then dropped as late, so a horizon suits streams delivered in load
+    order give or take the horizon.
+    """
+    if copy_horizon is None:
+        return deliveries.dropDuplicates(list(RECORD_KEY))
+    # Watermarks need a session-zone timestamp; the cast keeps the order of load times.
+    stamped = deliveries.withColumn("_loaded", F.col("loaded_at").cast("timestamp"))
+    return stamped.withWatermark("_loaded", copy_horizon) \
+        .dropDuplicatesWithinWatermark(list(RECORD_KEY)).drop("_loaded")
+
+
 def score_readings(deliveries: DataFrame, centres: Mapping[int, Sequence[float]], path: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, copy_horizon: str | None = None) -> StreamingQuery:
     """Nearest saved centre for every valid delivered record, each record once."""
     near = nearest_centre(FEATURES, centres)
-    scored = deliveries.where(all_ok(FEATURES)).dropDuplicates(["reading_id", "revision"]) \
+    scored = distinct_records(deliveries.where(all_ok(FEATURES)), copy_horizon) \
         .select("reading_id", "revision", near.alias("_n")) \
         .select("reading_id", "revision", F.col("_n.cluster").alias("cluster"),
                 F.col("_n.sq_distance").alias("sq_distance"))
@@ -208,10 +234,11 @@ def score_readings(deliveries: DataFrame, centres: Mapping[int, Sequence[float]]
     return _start(writer, checkpoint, available_now)
 
 
-def late_arrivals(deliveries: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def late_arrivals(deliveries: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                  copy_horizon: str | None = None) -> StreamingQuery:
     """Every distinct record loaded more than 24 hours after it was measured."""
     delay = F.timestamp_diff("MICROSECOND", F.col("measured_at"), F.col("loaded_at"))
-    late = deliveries.where(delay > DAY_MICROS).dropDuplicates(["reading_id", "revision"]).select(
+    late = distinct_records(deliveries.where(delay > DAY_MICROS), copy_horizon).select(
         "reading_id", "revision", "site_id", "measured_at", "loaded_at",
         (delay / F.lit(float(HOUR_MICROS))).alias("delay_hours"))
     writer = late.writeStream.format("parquet").option("path", path).outputMode("append")
@@ -219,9 +246,9 @@ def late_arrivals(deliveries: DataFrame, path: str, checkpoint: str, available_n
 
 
 def feature_running_stats(deliveries: DataFrame, root: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, copy_horizon: str | None = None) -> StreamingQuery:
     """Running n, mean, stddev, min and max per feature over distinct valid records."""
-    records = deliveries.where(all_ok(FEATURES)).dropDuplicates(["reading_id", "revision"])
+    records = distinct_records(deliveries.where(all_ok(FEATURES)), copy_horizon)
     long = records.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in FEATURES])).alias("e")) \
         .select("e.*")

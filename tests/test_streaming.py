@@ -115,3 +115,32 @@ def test_stream_reads_a_table_folder(spark, deliveries, scratch):
     got = streams.stream_label_day_counts(spark, f"{scratch}/data")
     want = deliveries.groupBy(F.to_date("measured_at").alias("day"), "label").count()
     assert diff_rows(got.collect(), want.collect()) == []
+
+
+def test_bounded_dedup_matches_exact_within_horizon(spark, deliveries, scratch):
+    # A horizon wider than the data's whole span: state may expire, but no copy falls outside it.
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    run_twice(spark, deliveries, scratch,
+              lambda s: jobs.score_readings(s, CENTRES, out, ck, copy_horizon="36500 days"))
+    records = deliveries.where(all_ok(FEATURES)).dropDuplicates(["reading_id", "revision"])
+    want = assign(records, FEATURES, CENTRES, "cluster", "sq_distance").select(
+        "reading_id", "revision", "cluster", "sq_distance")
+    assert diff_rows(spark.read.parquet(out).collect(), want.collect()) == []
+
+
+def test_bounded_dedup_late_arrivals_and_stats(spark, deliveries, scratch):
+    late_out, late_ck = f"{scratch}/late", f"{scratch}/late_ck"
+    stats_out, stats_ck = f"{scratch}/stats", f"{scratch}/stats_ck"
+
+    def both(s):
+        jobs.late_arrivals(s, late_out, late_ck, copy_horizon="36500 days").awaitTermination()
+        return jobs.feature_running_stats(s, stats_out, stats_ck, copy_horizon="36500 days")
+
+    run_twice(spark, deliveries, scratch, both)
+    delay = F.timestamp_diff("MICROSECOND", F.col("measured_at"), F.col("loaded_at"))
+    want_late = deliveries.where(delay > jobs.DAY_MICROS).dropDuplicates(["reading_id", "revision"])
+    got_late = spark.read.parquet(late_out).select("reading_id", "revision")
+    assert diff_rows(got_late.collect(), want_late.select("reading_id", "revision").collect()) == []
+    got = jobs.read_latest(spark, stats_out, ["feature"], ["n"], "feature string, n bigint")
+    n_valid = deliveries.where(all_ok(FEATURES)).dropDuplicates(["reading_id", "revision"]).count()
+    assert {r["feature"]: r["n"] for r in got.collect()} == {c: n_valid for c in FEATURES}
