@@ -46,6 +46,29 @@ def label_vs_curated_taxon(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.groupBy("label_code", "taxon_code").agg(F.sum("_n").cast("bigint").alias("n"))
 
 
+def label_confusion_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned field label against the curated taxon, per instrument.
+
+    One row per ``(instrument, label_code, taxon_code)`` seen among current
+    readings, nulls as their own values: the count, whether the label
+    agrees with the curation (null when either side is unknown), and the
+    count's share of the instrument's current readings. Devices that mostly
+    produce wrong labels stand out by their share of disagreeing rows.
+    Readings are first counted per instrument, spelling and specimen, so
+    the specimen join and the label mapping see aggregated rows only.
+    """
+    per = common.current(spark, data_dir).groupBy("instrument", "label", "specimen_id") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    per = with_specimen_taxon(per, common.specimens(spark, data_dir), "taxon_code")
+    counts = _coded(spark, data_dir, per, "label_code") \
+        .groupBy("instrument", "label_code", "taxon_code").agg(F.sum("_n").cast("bigint").alias("n"))
+    from pyspark.sql import Window
+    device = Window.partitionBy("instrument")
+    return counts.select("instrument", "label_code", "taxon_code", "n",
+                         (F.col("label_code") == F.col("taxon_code")).alias("agrees"),
+                         (F.col("n") / F.sum("n").over(device)).alias("share"))
+
+
 def monthly_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean measurements per month of measurement and cleaned label."""
     per = common.valid(spark, data_dir).groupBy(

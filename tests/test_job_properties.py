@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from calyx.functions.features import FEATURES
 from calyx.operators.clustering import assign
 from calyx.operators.scaling import range_unit_fit
-from calyx.plans import clusters, common, features, profiles, streams
+from calyx.plans import clusters, common, features, labels, profiles, streams
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +92,16 @@ def test_stream_kmeans_update_keeps_centres(spark, folder):
     out = streams.stream_kmeans_update(spark, folder).collect()
     assert sorted(r["cluster"] for r in out) == [0, 1, 2, 3, 4]
     assert all(r["weight"] > 0 for r in out)
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_label_confusion_shares(spark, data_root, sub):
+    folder = f"{data_root}/{sub}"
+    rows = labels.label_confusion_by_instrument(spark, folder).collect()
+    assert sum(r["n"] for r in rows) == common.current(spark, folder).count()
+    totals: dict = {}
+    for r in rows:
+        totals[r["instrument"]] = totals.get(r["instrument"], 0.0) + r["share"]
+        known = r["label_code"] is not None and r["taxon_code"] is not None
+        assert (r["agrees"] is None) == (not known)
+    assert all(math.isclose(t, 1.0, rel_tol=1e-12) for t in totals.values())
