@@ -154,3 +154,42 @@ def _small_groups(spark, long: DataFrame, sizes, probs, by, by_schema) -> DataFr
         [ranked[k].eqNullSafe(t[f"_t_{k}"]) for k in by]
     return ranked.join(F.broadcast(t), cond, "inner").groupBy(*by, "feature", "p") \
         .agg(F.min("value").alias("value"))
+
+
+def exact_group_quantile(df: DataFrame, by: Sequence[str], value: str, p: float = 0.5,
+                         max_direct_rows: int = 1_000_000, max_large_groups: int = 100_000,
+                         out: str | None = None) -> DataFrame:
+    """Exact p-quantile of ``value`` for each of many groups: ``(by..., out)``.
+
+    For group counts too large to plan on the driver (one row per specimen,
+    say). Groups of at most ``max_direct_rows`` values are ranked by a
+    window over the group, so a task never holds more than that limit for
+    one group. The groups above the limit, of which there are at most
+    ``total / max_direct_rows``, are listed (with a checked bound), kept
+    apart with a broadcast semi-join, and go through :func:`exact_quantiles`,
+    whose bracket counting splits a hot group over many tasks. Null and NaN
+    values are ignored; groups with no values give no row.
+    """
+    by = list(by)
+    out = out or f"{value}_p"
+    vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    large = collect_bounded(sizes.where(F.col("_n") > max_direct_rows).select(*by), max_large_groups,
+                            "large quantile groups")
+    need = F.greatest(F.lit(1), F.ceil(F.lit(Decimal(str(p))) * F.col("_n"))).cast("long")
+    group = Window.partitionBy(*by)
+    ordered = group.orderBy("_v")
+    small = vals
+    if large:
+        keys = F.broadcast(df.sparkSession.createDataFrame(large, vals.select(*by).schema))
+        small = vals.join(keys, [vals[k].eqNullSafe(keys[k]) for k in by], "left_anti")
+    direct = small.select(*by, "_v", F.count(F.lit(1)).over(group).alias("_n"),
+                          F.row_number().over(ordered).alias("_r")) \
+        .where(F.col("_r") == need).select(*by, F.col("_v").alias(out))
+    if not large:
+        return direct
+    keys = F.broadcast(df.sparkSession.createDataFrame(large, vals.select(*by).schema))
+    big = vals.join(keys, [vals[k].eqNullSafe(keys[k]) for k in by], "left_semi")
+    bracketed = exact_quantiles(big, ["_v"], [p], by=by, max_groups=max_large_groups) \
+        .select(*by, F.col("value").alias(out))
+    return direct.unionByName(bracketed)

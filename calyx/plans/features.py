@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from calyx.functions.features import FEATURES
 from calyx.operators.bounded import bounded_local
+from calyx.operators.quantiles import exact_group_quantile
 from calyx.operators.readings import with_specimen_taxon
 from calyx.operators.scaling import minmax_fit, range_unit_fit, standard_fit
 from calyx.plans import common
+from calyx.session import write_table
 
 SAMPLE_FRACTION = 0.05
 SAMPLE_SEED = 20230301
@@ -99,6 +101,42 @@ def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.where(F.abs("z") > 4)
 
 
+def specimen_outlier_readings(spark: SparkSession, data_dir: str, k: float = 5.0,
+                              min_readings: int = 5) -> DataFrame:
+    """Readings far from the other readings of their own specimen.
+
+    For each valid current reading, the squared distance of its four
+    features to its specimen's mean point. Within a specimen of at least
+    ``min_readings`` readings, a reading is flagged when that distance
+    exceeds the specimen's median distance plus ``k`` times the median
+    absolute deviation of the distances (medians by rank ``ceil(n/2)``).
+    Robust to the outliers themselves, so a mis-attributed or mistyped
+    reading stands out even in a specimen with few readings. Measurements
+    are decimal, so a distance can sit exactly on the cut-off; it must
+    exceed it by more than ``1e-9`` relative, so rounding in the means never
+    decides such a reading.
+
+    Specimen means are grouped sums joined back on the specimen id; the
+    medians come from :func:`exact_group_quantile`, so a specimen holding a
+    large share of the readings is never ranked by a single task.
+    """
+    v = common.valid(spark, data_dir).select("reading_id", "specimen_id", *FEATURES)
+    means = v.groupBy("specimen_id").agg(F.count(F.lit(1)).alias("n_readings"),
+                                         *[F.avg(c).alias(f"_m_{c}") for c in FEATURES])
+    dist = sum(((F.col(c) - F.col(f"_m_{c}")) ** 2 for c in FEATURES), F.lit(0.0))
+    # Written once: the distances feed both medians and the final comparison.
+    scored = write_table(v.join(means.where(F.col("n_readings") >= min_readings), "specimen_id")
+                         .select("reading_id", "specimen_id", "n_readings", dist.alias("sq_distance")),
+                         "specimen_distances")
+    med = exact_group_quantile(scored, ["specimen_id"], "sq_distance", 0.5, out="median_sq_distance")
+    dev = scored.join(med, "specimen_id").withColumn(
+        "_dev", F.abs(F.col("sq_distance") - F.col("median_sq_distance")))
+    mad = exact_group_quantile(dev, ["specimen_id"], "_dev", 0.5, out="mad_sq_distance")
+    cut = F.col("median_sq_distance") + F.lit(k) * F.col("mad_sq_distance")
+    return dev.join(mad, "specimen_id").where(F.col("sq_distance") - cut > F.lit(1e-9) * (F.lit(1.0) + cut)).select(
+        "reading_id", "specimen_id", "n_readings", "sq_distance", "median_sq_distance", "mad_sq_distance")
+
+
 def stratified_sample_by_taxon(spark: SparkSession, data_dir: str,
                                fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """About ``fraction`` of the valid current readings of every curated taxon.

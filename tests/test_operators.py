@@ -14,7 +14,7 @@ from calyx.functions.labels import clean_label_text, label_code_map
 from calyx.operators.clustering import assign, lloyd, model_centres, seeded_kmeans
 from calyx.operators.evaluation import purity, silhouette, silhouette_per_cluster
 from calyx.operators.profiling import approx_quantiles, correlation_matrix, describe
-from calyx.operators.quantiles import exact_quantiles, rank_of
+from calyx.operators.quantiles import exact_group_quantile, exact_quantiles, rank_of
 from calyx.operators.readings import current_readings, quarantine_reason
 from calyx.operators.scaling import MinMaxModel, RangeUnitModel, minmax_fit, range_unit_fit, standard_fit
 
@@ -359,3 +359,20 @@ def test_adjusted_rand_matches_pair_counting(spark, rows):
         assert got["ari"] is None
     else:
         assert got["ari"] == pytest.approx(want, abs=1e-12)
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 3])
+@pytest.mark.parametrize("p", [0.5, 0.25, 0.9])
+def test_group_quantile_matches_sorting(spark, limit, p):
+    # One group far larger than the others, ties, a null key, and null and NaN values to be ignored.
+    rows = [("hot", float(v % 7)) for v in range(40)] + [("a", 2.0), ("a", 2.0), ("a", 1.0)] + \
+        [("b", 5.0)] + [(None, 3.0), (None, 1.0)] + [("c", None), ("c", NAN)] + [("d", NAN), ("d", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r["q"] for r in
+           exact_group_quantile(df, ["g"], "x", p, max_direct_rows=limit, out="q").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        xs = sorted(x for k, x in rows if k == g and x is not None and not math.isnan(x))
+        if xs:
+            want[g] = xs[rank_of(p, len(xs)) - 1]
+    assert got == want
