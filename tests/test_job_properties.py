@@ -105,3 +105,16 @@ def test_label_confusion_shares(spark, data_root, sub):
         known = r["label_code"] is not None and r["taxon_code"] is not None
         assert (r["agrees"] is None) == (not known)
     assert all(math.isclose(t, 1.0, rel_tol=1e-12) for t in totals.values())
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_zscore_drift_weighted_mean_is_zero(spark, data_root, sub):
+    rows = features.feature_zscore_drift_by_month(spark, f"{data_root}/{sub}").collect()
+    assert sum(r["n"] for r in rows) == common.valid(spark, f"{data_root}/{sub}").count()
+    for c in FEATURES:
+        sums: dict = {}
+        for r in rows:
+            if r[c] is not None:
+                n, s = sums.get(r["taxon_code"], (0, 0.0))
+                sums[r["taxon_code"]] = (n + r["n"], s + r["n"] * r[c])
+        assert all(abs(s / n) < 1e-9 for n, s in sums.values())
