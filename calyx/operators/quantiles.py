@@ -177,13 +177,14 @@ def exact_group_quantile(df: DataFrame, by: Sequence[str], value: str, p: float
     large = collect_bounded(sizes.where(F.col("_n") > max_direct_rows).select(*by), max_large_groups,
                             "large quantile groups")
     need = F.greatest(F.lit(1), F.ceil(F.lit(Decimal(str(p))) * F.col("_n"))).cast("long")
-    group = Window.partitionBy(*by)
-    ordered = group.orderBy("_v")
+    ordered = Window.partitionBy(*by).orderBy("_v")
+    # Same partitioning and order as the rank, so both come from one sort of the group.
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     small = vals
     if large:
         keys = F.broadcast(df.sparkSession.createDataFrame(large, vals.select(*by).schema))
         small = vals.join(keys, [vals[k].eqNullSafe(keys[k]) for k in by], "left_anti")
-    direct = small.select(*by, "_v", F.count(F.lit(1)).over(group).alias("_n"),
+    direct = small.select(*by, "_v", F.count(F.lit(1)).over(whole).alias("_n"),
                           F.row_number().over(ordered).alias("_r")) \
         .where(F.col("_r") == need).select(*by, F.col("_v").alias(out))
     if not large:
