@@ -376,3 +376,31 @@ def test_group_quantile_matches_sorting(spark, limit, p):
         if xs:
             want[g] = xs[rank_of(p, len(xs)) - 1]
     assert got == want
+
+
+def test_previous_row_across_batches_and_null_keys(spark):
+    import datetime as dt
+    import random
+
+    from calyx.operators.sequence import with_previous
+    rng = random.Random(7)
+    base = dt.datetime(2020, 1, 1)
+    # Key 1 is hot; None is a key of its own; times repeat, so the id breaks ties.
+    keys = [1] * 300 + [None] * 40 + [2] * 30 + [3] + [4] * 5
+    rows = [(k, base + dt.timedelta(hours=rng.randrange(50)), i) for i, k in enumerate(keys)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "k int, t timestamp_ntz, id bigint")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out = with_previous(df, "k", ["t", "id"], ["id", "t"], partitions=6).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    got = {r["id"]: (r["prev_id"], r["prev_t"]) for r in out}
+    want = {}
+    for k in set(keys):
+        ordered = sorted((t, i) for kk, t, i in rows if kk == k)
+        for j, (t, i) in enumerate(ordered):
+            want[i] = (ordered[j - 1][1], ordered[j - 1][0]) if j else (None, None)
+    assert len(out) == len(rows)
+    assert got == want
