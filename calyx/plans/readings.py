@@ -51,7 +51,7 @@ def reading_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     per_reading = common.readings(spark, data_dir).groupBy("reading_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.size(F.collect_set("revision")).alias("records"),
+        F.count_distinct("revision").alias("records"),
         F.max_by(all_ok(FEATURES).cast("int"), "revision").alias("ok"))
     return per_reading.agg(
         F.sum("rows").cast("bigint").alias("n_rows"), F.sum("records").cast("bigint").alias("n_records"),
@@ -77,7 +77,7 @@ def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     identical, so any copy stands for it.
     """
     agg = common.readings(spark, data_dir).groupBy("reading_id").agg(
-        F.size(F.collect_set("revision")).alias("revisions"), F.max("revision").alias("last_revision"),
+        F.count_distinct("revision").alias("revisions"), F.max("revision").alias("last_revision"),
         *[F.max_by(c, "revision").alias(f"_hi_{c}") for c in FEATURES],
         *[F.min_by(c, "revision").alias(f"_lo_{c}") for c in FEATURES])
     changed = {c: ~F.col(f"_hi_{c}").eqNullSafe(F.col(f"_lo_{c}")) for c in FEATURES}
