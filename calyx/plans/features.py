@@ -101,27 +101,47 @@ def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.where(F.abs("z") > 4)
 
 
-def feature_zscore_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month of measurement and curated taxon: the mean z-score of each feature.
+def _zscore_drift(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
+    """Mean z-score of each feature per ``(by..., month, taxon)``, against the taxon's overall level.
 
     z is taken against the taxon's overall mean and sample stddev (null
     taxon a group of its own; null z where the stddev is 0 or undefined).
-    A month whose readings sit persistently above or below their taxon's
-    own level points to drift of an instrument or a protocol rather than
-    to biology. The mean z of a month is ``(month mean - taxon mean) /
-    taxon stddev``, so readings are aggregated per ``(month, taxon)`` and
-    per taxon first, and only the two small aggregates are joined.
+    The mean z of a group is ``(group mean - taxon mean) / taxon stddev``,
+    so readings are aggregated per group and per taxon first, and only the
+    two small aggregates are joined.
     """
-    v = with_specimen_taxon(common.valid(spark, data_dir).select("specimen_id", "measured_at", *FEATURES),
-                            common.specimens(spark, data_dir))
+    v = with_specimen_taxon(
+        common.valid(spark, data_dir).select(*by, "specimen_id", "measured_at", *FEATURES),
+        common.specimens(spark, data_dir))
     stats = v.groupBy("taxon_code").agg(*[F.avg(c).alias(f"_m_{c}") for c in FEATURES],
                                         *[F.stddev_samp(c).alias(f"_s_{c}") for c in FEATURES])
-    monthly = v.groupBy(F.trunc(F.to_date("measured_at"), "month").alias("month"), "taxon_code").agg(
+    grouped = v.groupBy(*by, F.trunc(F.to_date("measured_at"), "month").alias("month"), "taxon_code").agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"_a_{c}") for c in FEATURES])
-    j = _group_stats_join(monthly, stats, "taxon_code")
+    j = _group_stats_join(grouped, stats, "taxon_code")
     z = {c: F.when(F.col(f"_s_{c}") > 0, (F.col(f"_a_{c}") - F.col(f"_m_{c}")) / F.col(f"_s_{c}"))
          for c in FEATURES}
-    return j.select("month", "taxon_code", "n", *[z[c].alias(c) for c in FEATURES])
+    return j.select(*by, "month", "taxon_code", "n", *[z[c].alias(c) for c in FEATURES])
+
+
+def feature_zscore_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of measurement and curated taxon: the mean z-score of each feature.
+
+    A month whose readings sit persistently above or below their taxon's
+    own level points to drift of an instrument or a protocol rather than
+    to biology. See :func:`_zscore_drift`.
+    """
+    return _zscore_drift(spark, data_dir, [])
+
+
+def instrument_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument, month and curated taxon: the mean z-score of each feature.
+
+    The same measure as :func:`feature_zscore_drift_by_month`, split by the
+    device that took the readings (null instrument a group of its own): a
+    device drifting on its own stands out against the others in the same
+    month, where a protocol change moves them all.
+    """
+    return _zscore_drift(spark, data_dir, ["instrument"])
 
 
 def specimen_outlier_readings(spark: SparkSession, data_dir: str, k: float = 5.0,
