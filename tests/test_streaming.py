@@ -144,3 +144,41 @@ def test_bounded_dedup_late_arrivals_and_stats(spark, deliveries, scratch):
     got = jobs.read_latest(spark, stats_out, ["feature"], ["n"], "feature string, n bigint")
     n_valid = deliveries.where(all_ok(FEATURES)).dropDuplicates(["reading_id", "revision"]).count()
     assert {r["feature"]: r["n"] for r in got.collect()} == {c: n_valid for c in FEATURES}
+
+
+def _keys_in_state(query) -> int:
+    progress = [p for p in query.recentProgress if p.get("stateOperators")]
+    return progress[-1]["stateOperators"][0]["numRowsTotal"]
+
+
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_copy_horizon_lets_state_expire(spark, scratch, horizon):
+    import datetime as dt
+    # Made-up deliveries: five records a day for ten days, each loaded twice an hour apart.
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for day in range(10):
+        for j in range(5):
+            t = base + dt.timedelta(days=day, hours=j)
+            for copy in range(2):
+                rows.append((day * 100 + j, 1, 7, 3, 5.0, 3.0, 1.5, 0.2, "setosa", "a", t,
+                             t + dt.timedelta(hours=copy), None))
+    df = spark.createDataFrame(rows, SCHEMA)
+    os.makedirs(f"{scratch}/in")
+    for part, (lo, hi) in enumerate([(0, 4), (4, 7), (7, 10)]):
+        chunk = df.where((F.col("loaded_at") >= base + dt.timedelta(days=lo))
+                         & (F.col("loaded_at") < base + dt.timedelta(days=hi)))
+        chunk.coalesce(1).write.parquet(f"{scratch}/part={part}-tmp")
+        for name in os.listdir(f"{scratch}/part={part}-tmp"):
+            if name.endswith(".parquet"):
+                os.rename(f"{scratch}/part={part}-tmp/{name}", f"{scratch}/in/{part}-{name}")
+    stream = jobs.read_stream(spark, f"{scratch}/in", df.schema, max_files_per_trigger=1)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    query = jobs.score_readings(stream, CENTRES, out, ck, copy_horizon=horizon)
+    query.awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == 50 and got.select("reading_id", "revision").distinct().count() == 50
+    if horizon is None:
+        assert _keys_in_state(query) == 50
+    else:
+        assert _keys_in_state(query) < 50
