@@ -274,11 +274,19 @@ def kmeans_updates(deliveries: DataFrame, start: Mapping[int, Sequence[float]],
 
     def previous(batch_id: int) -> dict[int, tuple[float, list[float]]]:
         state = {int(k): (0.0, [float(v) for v in p]) for k, p in start.items()}
-        done = _read_batches(spark, root, schema)
-        last = done.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        if last is None:
+        if batch_id == 0:
             return state
-        for r in done.where(F.col("batch_id") == last).collect():
+        # Every batch writes its folder, so the one before is read directly; listing all
+        # folders is only the fallback, as it grows with the life of the stream.
+        try:
+            rows = spark.read.schema(schema).parquet(f"{root}/batch_id={batch_id - 1}").collect()
+        except Exception as err:  # that folder is missing
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            done = _read_batches(spark, root, schema)
+            last = done.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            rows = [] if last is None else done.where(F.col("batch_id") == last).collect()
+        for r in rows:
             state[int(r["cluster"])] = (r["weight"], [r[c] for c in FEATURES])
         return state
 
