@@ -56,16 +56,20 @@ def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_svm(x: np.ndarray, y: np.ndarray, strength: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and bias of a linear machine with squared hinge loss; ``y`` is -1 or 1, classes weigh alike."""
+    """Weights and bias of a linear machine with squared hinge loss; ``y`` is -1 or 1, classes weigh alike.
+
+    The weights stay a combination of the rows, so a step only needs the rows' products with each other.
+    """
     weight = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
-    w, b, speed_w, speed_b = np.zeros(x.shape[1]), 0.0, np.zeros(x.shape[1]), 0.0
-    rate = 0.5 / (np.einsum("ij,ij,i->", x, x, weight) + 1)
+    products = (x @ x.T).astype(np.float64)
+    mix, b, speed, speed_b = np.zeros(y.size), 0.0, np.zeros(y.size), 0.0
+    rate = 0.5 / (np.diag(products) @ weight + 1)
     for _ in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ w + b)) * y * weight
-        speed_w = 0.9 * speed_w + 2 * (x.T @ slack) - strength * w
+        slack = np.maximum(0, 1 - y * (products @ mix + b)) * y * weight
+        speed = 0.9 * speed + 2 * slack - strength * mix
         speed_b = 0.9 * speed_b + 2 * slack.sum()
-        w, b = w + rate * speed_w, b + rate * speed_b
-    return w, b
+        mix, b = mix + rate * speed, b + rate * speed_b
+    return x.T @ mix, b
 
 
 @dataclass(frozen=True)
@@ -116,9 +120,8 @@ def fit_language_model(docs: DataFrame, max_per_language: int = 400) -> Language
 
     def shares(batch: pa.RecordBatch) -> dict[str, object]:
         code, offsets = _trigrams(batch.column("text"))
-        rows = [np.bincount(code[a:b], minlength=BUCKETS).astype(np.float32) / max(b - a, 1)
-                for a, b in zip(offsets[:-1], offsets[1:])]
-        return {"lang": batch.column("lang"), "shares": pa.array([r.tobytes() for r in rows], pa.binary())}
+        rows = [np.bincount(code[a:b], minlength=BUCKETS) / max(b - a, 1) for a, b in zip(offsets[:-1], offsets[1:])]
+        return {"lang": batch.column("lang"), "shares": pa.array([r.astype(np.float32).tobytes() for r in rows], pa.binary())}
 
     table = map_texts(sample, shares, "lang string, shares binary", keep=("lang",)).toArrow()
     lang = np.array(table.column("lang").to_pylist(), dtype=object)
@@ -156,6 +159,6 @@ def detect_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; a fifth of them, by checksum of the id, is never learned from."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = fit_language_model(docs.where(~held_out))
     return detect_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

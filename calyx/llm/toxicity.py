@@ -98,3 +98,47 @@ def train_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
     weights = np.zeros(1 << BUCKET_BITS)
     weights[used] = w
     return ToxicityModel(weights, float(b))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 3000, max_unlabelled: int = 6000) -> ToxicityModel:
+    """Learn from a bounded sample of ``doc_id, text``: confirmed toxic rows, and others as unlabelled text.
+
+    Rows are picked by a hash of their id, so reruns learn the same. The class
+    prior is the share of toxic rows among the labelled ones.
+    """
+    known = labels.join(docs.select("doc_id"), "doc_id").where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    prior = known.agg(F.avg("toxic")).first()[0]
+    if not prior:
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS), -30.0)
+    pick = F.xxhash64("doc_id")
+    toxic = known.where("toxic = 1").orderBy(pick, "doc_id").limit(max_positive).select("doc_id", F.lit(True).alias("known"))
+    other = docs.select("doc_id").orderBy(pick, "doc_id").limit(max_unlabelled).select("doc_id", F.lit(False).alias("known"))
+    sample = docs.select("doc_id", "text").join(F.broadcast(toxic.union(other)), "doc_id")
+
+    def features(batch: pa.RecordBatch) -> dict[str, object]:
+        words = Words(batch.column("text"), lower=True)
+        code = _buckets(words).astype(np.uint32)
+        codes = [code[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:])]
+        return {"doc_id": batch.column("doc_id"), "known": batch.column("known"), "codes": pa.array(codes, pa.binary())}
+
+    rows = map_texts(sample, features, "doc_id long, known boolean, codes binary", keep=("doc_id", "known")).toArrow()
+    rows = sorted(zip(*(rows.column(c).to_pylist() for c in ("known", "doc_id", "codes"))))
+    texts = [np.frombuffer(codes, np.uint32).astype(np.int64) for _, _, codes in rows]
+    n = sum(not known for known, _, _ in rows)
+    return train_pu(texts[n:], texts[:n], float(prior))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id`` and ``score`` of every whole text."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return map_texts(docs, lambda batch: {"doc_id": batch.column("doc_id"), "score": shared.value.score(batch.column("text"))},
+                     "doc_id long, score double")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score of every document; a quarter of them, by checksum of the id, is never learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = fit_toxicity(docs.where(~held_out), read_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes handled at once; a longer document forms a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -24,18 +24,27 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _BYTE_CODES = np.random.default_rng(20230301).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_powers = np.ones(1, np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_tables = np.ones((2, 1), np.uint64)
 
 
-def _power_table(n: int) -> np.ndarray:
-    """The first ``n`` powers of the hash base, modulo 2**64."""
-    global _powers
-    if _powers.size < n:
-        steps = np.full(max(n, 4096), _BASE, np.uint64)
-        steps[0] = 1
-        _powers = np.multiply.accumulate(steps)
-    return _powers[:n]
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
+    global _tables
+    if _tables.shape[1] < n:
+        steps = np.empty((2, max(n, 2 * SLICE_BYTES)), np.uint64)
+        steps[0], steps[1] = _BASE, pow(_BASE, -1, 1 << 64)
+        steps[:, 0] = 1
+        _tables = np.multiply.accumulate(steps, axis=1)
+    return _tables[0, :n], _tables[1, :n]
+
+
+def _span_sums(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hash of ``codes[start:end]`` for each span, from one running sum; the same wherever a span lies."""
+    powers, inverse = _powers(codes.size + 1)
+    total = np.zeros(codes.size + 1, np.uint64)
+    np.cumsum(codes * powers[:-1], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -98,26 +107,14 @@ class Words:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty byte span."""
-    if not starts.size:
-        return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    begin = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(begin, lengths)
-    codes = _BYTE_CODES[data[place + np.repeat(starts, lengths)]]
-    codes *= _power_table(int(lengths.max()))[place]
-    return mix(np.add.reduceat(codes, begin))
+    """A 64-bit hash of each byte span."""
+    return _span_sums(_BYTE_CODES[data], starts, ends)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` words from each position on (``len(words) - width + 1`` values)."""
-    n = words.size - width + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for power, at in zip(_power_table(width + 1)[1:], range(width)):
-        out += words[at:at + n] * power
-    return mix(out)
+    starts = np.arange(max(words.size - width + 1, 0))
+    return _span_sums(words, starts, starts + width)
 
 
 def whole_windows(first: np.ndarray, width: int) -> np.ndarray:
