@@ -12,9 +12,10 @@ one set has. What passes is verified on the sets themselves.
 
 Equal sets are one node from the start. In each group of nodes with a common
 key, every node is first compared with the smallest; what this links counts
-as one component. Only nodes of different components are then compared
-further, in blocks, so a large group of near copies never becomes a table of
-all its pairs, and yet no link between components is missed.
+as one component. Nodes of different components are then compared in blocks,
+first each with its likeliest partner, and last with all that the bound lets
+through. So a large group of near copies never becomes a table of all its
+pairs, and yet no link between components is missed.
 
 Texts with fewer words than the width have one shingle, the whole sequence.
 Null texts and texts without words have none and are linked with nothing.
@@ -136,8 +137,11 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                        .mapInArrow(_linked_pairs, "a long, b long"), "links")
 
 
-def _near_pairs(table: pa.Table) -> pa.Table:
-    """Pairs of different components that may be linked, from one block of nodes with a common key."""
+def _near_pairs(table: pa.Table, nearest: bool) -> pa.Table:
+    """Pairs of different components that may be linked, from one block of nodes with a common key.
+
+    With ``nearest`` only the likeliest partner of each node outside the largest component.
+    """
     node, root, size, part = (table.column(c).to_numpy() for c in ("node", "root", "size", "part"))
     sketches = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("bits").combine_chunks()]
     width = min(map(len, sketches))
@@ -149,12 +153,33 @@ def _near_pairs(table: pa.Table) -> pa.Table:
     for i in np.flatnonzero(~main):
         near = (kind != kind[i]) & (main | (np.arange(node.size) > i)) & (5 * np.minimum(size, size[i]) >= 4 * np.maximum(size, size[i]))
         j = np.flatnonzero(near & (part != part[i]) if crossing else near)
-        j = j[9 * np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64) <= size[j] + size[i]]
+        apart = np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = 9 * apart <= size[j] + size[i]
+        j, apart = j[near], apart[near]
+        if nearest and j.size:
+            j = j[[np.argmin(apart)]]
         found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
     a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
     return pa.table({"a": a, "b": b})
 
 
+def _pairs_between(groups: DataFrame, roots: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
+    """Likely links between components, from groups of nodes that come from several.
+
+    The same group under many keys counts once. Groups beyond ``BLOCK`` nodes are compared part by part.
+    """
+    rooted = groups.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    mixed = (rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                       F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same"))
+             .where("low <> high").groupBy("n", "same").agg(F.min("key").alias("key")))
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = (rooted.join(mixed.select("key", parts.alias("parts")), "key").join(sets.select("node", "size", "bits"), "node")
+              .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    return (blocks.groupBy("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+            .applyInArrow(lambda table: _near_pairs(table, nearest), "a long, b long").distinct())
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of each row of ``doc_id, text``.
 
@@ -184,19 +209,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = _verified(hubs.select("a", "b"), sets)
     roots = components(links)
 
-    # Groups of nodes from several components; the same group under many keys counts once.
-    rooted = groups.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    mixed = (rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
-                                       F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same"))
-             .where("low <> high").groupBy("n", "same").agg(F.min("key").alias("key")))
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    blocks = (rooted.join(mixed.select("key", parts.alias("parts")), "key").join(sets.select("node", "size", "bits"), "node")
-              .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    pairs = (blocks.groupBy("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-             .applyInArrow(_near_pairs, "a long, b long").distinct())
-    more = _verified(pairs, sets)
-    roots = components(links.union(more))
+    for nearest in (True, True, False):
+        more = _verified(_pairs_between(groups, roots, sets, nearest), sets)
+        links = links.union(more)
+        roots = components(links)
 
     rooted = summary.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("least"))
