@@ -12,6 +12,7 @@ confirmed toxic text every score is 0. Repeated rows score alike.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calyx.llm.words import Words, map_texts, mix
+from calyx.llm.words import Words, map_texts, mix, slices
 from calyx.sources.tables import read_table
 
 BUCKET_BITS = 18
@@ -142,3 +143,17 @@ def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3
     model = fit_toxicity(docs.where(~held_out), read_table(spark, data_dir, "labels"))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """The documents that score below the threshold, with all columns; labels are read from ``data_dir``."""
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
+    shared = spark.sparkContext.broadcast(model)
+    schema = docs.schema
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(shared.value.score(part.column("text")) < threshold))
+
+    return docs.mapInArrow(keep, schema)
