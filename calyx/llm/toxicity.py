@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calyx.llm.words import Words, map_texts, mix, slices
+from calyx.session import write_table
 from calyx.sources.tables import read_table
 
 BUCKET_BITS = 18
@@ -68,28 +69,30 @@ def _damp(counts: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(np.maximum(counts, 1) + 50.0) * 10
 
 
-def train_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 150, min_texts: int = 8, min_purity: float = 0.5,
+def telling_features(in_toxic: np.ndarray, in_any: np.ndarray, n_toxic: int, n_any: int, prior: float, min_texts: int = 8,
+                     min_purity: float = 0.5) -> np.ndarray:
+    """Buckets in enough toxic texts that, by estimate, are toxic in at least ``min_purity`` of all texts that have them."""
+    purity = prior * in_toxic / max(n_toxic, 1) / np.maximum(in_any, 1) * n_any
+    return (in_toxic >= min_texts) & (purity >= min_purity)
+
+
+def train_pu(codes: list[np.ndarray], n_words: np.ndarray, known: np.ndarray, prior: float, steps: int = 150,
              strength: float = 1e-4, rate: float = 0.05) -> ToxicityModel:
-    """Minimise the non-negative positive-unlabelled risk with Adam steps over all rows."""
-    texts = positive + unlabelled
-    size = np.array([t.size for t in texts])
-    code, row = np.concatenate(texts), np.repeat(np.arange(size.size), size)
-    in_toxic, in_any = (np.bincount(np.concatenate([np.unique(t) for t in group]), minlength=1 << BUCKET_BITS)
-                        for group in (positive, unlabelled))
-    # Estimated share of toxic texts among those with the feature.
-    purity = prior * in_toxic / len(positive) / np.maximum(in_any, 1) * len(unlabelled)
-    telling = (in_toxic >= min_texts) & (purity >= min_purity)
-    code, row = code[telling[code]], row[telling[code]]
-    used, code = np.unique(code, return_inverse=True)
-    value = _damp(size // PER_WORD)[row]
-    known = np.arange(size.size) < len(positive)
+    """Minimise the non-negative positive-unlabelled risk with Adam steps over all texts.
+
+    ``codes`` are the feature buckets of each text, ``known`` marks the confirmed toxic ones.
+    """
+    size = np.array([c.size for c in codes], np.int64)
+    row = np.repeat(np.arange(size.size), size)
+    used, code = np.unique(np.concatenate(codes), return_inverse=True)
+    value = _damp(n_words)[row]
     n_p, n_u = max(known.sum(), 1), max((~known).sum(), 1)
     w, b = np.zeros(used.size), -2.0
     first, second = np.zeros(used.size + 1), np.zeros(used.size + 1)
     for step in range(1, steps + 1):
         p = _sigmoid(np.bincount(row, w[code] * value, size.size) + b)
         clean_loss = -np.log(np.maximum(1 - p, 1e-12))
-        negative = clean_loss[~known].mean() - prior * clean_loss[known].mean()
+        negative = clean_loss[~known].sum() / n_u - prior * clean_loss[known].sum() / n_p
         as_clean = np.where(known, -prior * p / n_p, p / n_u)
         slope = np.where(known, -prior * (1 - p) / n_p, 0.0) + as_clean if negative >= 0 else -as_clean
         grad = np.append(np.bincount(code, slope[row] * value, used.size) + strength * w, slope.sum())
@@ -105,7 +108,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 3000, m
     """Learn from a bounded sample of ``doc_id, text``: confirmed toxic rows, and others as unlabelled text.
 
     Rows are picked by a hash of their id, so reruns learn the same. The class
-    prior is the share of toxic rows among the labelled ones.
+    prior is the share of toxic rows among the labelled ones. Features are
+    counted in Spark; the driver only gets the counts and where telling
+    features occur.
     """
     known = labels.join(docs.select("doc_id"), "doc_id").where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = known.agg(F.avg("toxic")).first()[0]
@@ -114,19 +119,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 3000, m
     pick = F.xxhash64("doc_id")
     toxic = known.where("toxic = 1").orderBy(pick, "doc_id").limit(max_positive).select("doc_id", F.lit(True).alias("known"))
     other = docs.select("doc_id").orderBy(pick, "doc_id").limit(max_unlabelled).select("doc_id", F.lit(False).alias("known"))
-    sample = docs.select("doc_id", "text").join(F.broadcast(toxic.union(other)), "doc_id")
+    sample = write_table(docs.select("doc_id", "text").join(F.broadcast(toxic.union(other)), "doc_id"), "toxicity-sample")
+
+    def occurrences(batch: pa.RecordBatch) -> dict[str, object]:
+        words = Words(batch.column("text"), lower=True)
+        code, toxic = _buckets(words), batch.column("known").to_numpy(zero_copy_only=False)
+        both = np.unique(np.repeat(np.arange(toxic.size), words.counts * PER_WORD) << BUCKET_BITS | code.ravel())
+        bucket, positive = both & ((1 << BUCKET_BITS) - 1), toxic[both >> BUCKET_BITS]
+        here = np.unique(bucket)
+        return {"bucket": here, "in_toxic": np.bincount(bucket[positive], minlength=1 << BUCKET_BITS)[here],
+                "in_any": np.bincount(bucket[~positive], minlength=1 << BUCKET_BITS)[here]}
+
+    counts = (map_texts(sample, occurrences, "bucket long, in_toxic long, in_any long", keep=("known",))
+              .groupBy("bucket").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_any").alias("in_any")).where("in_toxic > 1").toArrow())
+    bucket, in_toxic, in_any = (counts.column(c).to_numpy() for c in ("bucket", "in_toxic", "in_any"))
+    size = sample.agg(F.count_if("known"), F.count_if(~F.col("known"))).first()
+    telling = np.zeros(1 << BUCKET_BITS, bool)
+    telling[bucket[telling_features(in_toxic, in_any, *size, prior)]] = True
 
     def features(batch: pa.RecordBatch) -> dict[str, object]:
         words = Words(batch.column("text"), lower=True)
-        code = _buckets(words).astype(np.uint32)
-        codes = [code[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:])]
-        return {"doc_id": batch.column("doc_id"), "known": batch.column("known"), "codes": pa.array(codes, pa.binary())}
-
-    rows = map_texts(sample, features, "doc_id long, known boolean, codes binary", keep=("doc_id", "known")).toArrow()
-    rows = sorted(zip(*(rows.column(c).to_pylist() for c in ("known", "doc_id", "codes"))))
-    texts = [np.frombuffer(codes, np.uint32).astype(np.int64) for _, _, codes in rows]
-    n = sum(not known for known, _, _ in rows)
-    return train_pu(texts[n:], texts[:n], float(prior))
+        code = _buckets(words)
+        codes = [(c := code[a:b].ravel())[telling[c]].tobytes() for a, b in zip(words.first[:-1], words.first[1:])]
+        return {"doc_id": batch.column("doc_id"), "known": batch.column("known"), "n_words": words.counts.astype(np.int64),
+                "codes": pa.array(codes, pa.binary())}
+
+    rows = map_texts(sample, features, "doc_id long, known boolean, n_words long, codes binary", keep=("doc_id", "known")).toArrow()
+    rows = sorted(zip(*(rows.column(c).to_pylist() for c in ("known", "doc_id", "n_words", "codes"))))
+    return train_pu([np.frombuffer(r[3], np.int64) for r in rows], np.array([r[2] for r in rows]), np.array([r[0] for r in rows]), float(prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
