@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, max_epochs: f
     plan = plan.withColumnRenamed("slot", "at")
     for _ in range(FILLS):
         left = F.col("need") - F.sum(F.when(F.col("more"), F.col("slot_size")).otherwise(0)).over(own)
-        fits = ~F.col("more") & (F.col("slot_size") <= F.col("left"))
+        fits = ~F.col("more") & F.col("slot_size").between(1, F.col("left"))
         plan = (plan.withColumn("left", left).withColumn("fits", fits)
                 .withColumn("sum", F.sum(F.when(F.col("fits"), F.col("slot_size")).otherwise(0)).over(order))
                 .withColumn("more", F.col("more") | (F.col("fits") & (F.col("sum") <= F.col("left")))))

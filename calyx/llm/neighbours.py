@@ -32,6 +32,8 @@ BITS = 8
 BLOCKS = 32
 #: Vectors, and queries, that one task compares at once.
 CHUNK = 8192
+#: Vectors that a query's window holds at least, if there are as many.
+LEAST_SEEN = 1000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -123,8 +125,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, orderin
     curves = keyed.groupBy("curve").agg(F.percentile_approx("key", steps, 10_000).alias("cuts"), F.count("*").alias("n"),
                                         F.count_if("asks").alias("n_asks"))
     cut = keyed.join(curves, "curve").withColumn("block", F.size(F.filter("cuts", lambda c: c < F.col("key"))))
-    seen = max(1, min(BLOCKS, round(share * BLOCKS)))
-    first = F.greatest(F.lit(0), F.least(F.col("block") - seen // 2, F.lit(BLOCKS - seen)))
+    seen = F.least(F.lit(BLOCKS), F.ceil(F.greatest(F.lit(share), LEAST_SEEN / F.col("n")) * BLOCKS)).cast("int")
+    first = F.greatest(F.lit(0), F.least(F.col("block") - F.floor(seen / 2).cast("int"), BLOCKS - seen))
     parts, ask_parts = (F.ceil(n / CHUNK).cast("int") for n in (F.col("n") / BLOCKS, F.col("n_asks")))
 
     def spread(parts: Column) -> Column:
