@@ -49,23 +49,19 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
                        ordered: bool = True) -> DataFrame:
     """Pearson correlation of column pairs, per group, in long form.
 
-    ``ordered=True`` gives every ordered pair (d*d rows, unit diagonal);
+    ``ordered=True`` gives every ordered pair (d*d rows, unit diagonal, NaN for
+    two columns with fewer than two rows);
     otherwise the d*(d-1)/2 pairs ``a`` before ``b``, with the row count n.
     All pairs come from one aggregation pass.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)
-             if (ordered or i < j)]
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, (a, b) in enumerate(pairs):
-        if a == b:
-            aggs.append(F.when(F.count(a) >= 2, F.lit(1.0)).alias(f"_r{i}"))
-        else:
-            aggs.append(pearson_r(a, b).alias(f"_r{i}"))
-    wide = df.groupBy(*by).agg(*aggs)
-    fields = [("feature_a", [F.lit(a) for a, _ in pairs]),
-              ("feature_b", [F.lit(b) for _, b in pairs]),
-              ("r", [F.col(f"_r{i}") for i in range(len(pairs))])]
-    out = wide.select(*by, "_n", stack_rows(len(pairs), fields))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    wide = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), *[pearson_r(a, b).alias(f"_r{i}") for i, (a, b) in enumerate(pairs)])
+    r = {pair: F.col(f"_r{i}") for i, pair in enumerate(pairs)}
+    if ordered:  # a column agrees with itself; too few rows say nothing about two
+        nan = F.lit(float("nan"))
+        r = {(a, b): F.lit(1.0) if a == b else F.coalesce(r.get((a, b), r.get((b, a))), nan) for a in cols for b in cols}
+    out = wide.select(*by, "_n", stack_rows(len(r), [("feature_a", [F.lit(a) for a, _ in r]), ("feature_b", [F.lit(b) for _, b in r]),
+                                                     ("r", list(r.values()))]))
     if ordered:
         return out.drop("_n")
     return out.select(*by, "feature_a", "feature_b", F.col("_n").alias("n"), "r")

@@ -28,11 +28,6 @@ def current_readings(readings: DataFrame, key: str = "reading_id",
     return readings.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def valid_current(readings: DataFrame) -> DataFrame:
-    """Current readings whose four features are present, not NaN and positive."""
-    return current_readings(readings).where(all_ok(FEATURES))
-
-
 def quarantine_reason(cols=FEATURES) -> tuple:
     """``(reason, n_bad)`` columns for readings that fail validation.
 

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from calyx.session import write_table
+
 
 def _shifter(key: str, carry: Sequence[str], prefix: str):
     """The per-partition pass, built as a closure so executors need no copy of this package."""
@@ -63,21 +65,18 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence
     ``order`` must make rows of a key unique (add a tie-breaking id column).
     """
     spark = df.sparkSession
-    # Both branches below must read the same range shuffle, so partition ids agree.
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        raise ValueError("with_previous needs spark.sql.exchange.reuse to be enabled")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     carry = list(carry)
-    shuffled = df.repartitionByRange(n, key, *order)
-    ranged = shuffled.sortWithinPartitions(key, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order).withColumn("_pid", F.spark_partition_id())
     fields = df.schema.fields + [StructField(f"{prefix}{c}", df.schema[c].dataType, True) for c in carry]
     schema = StructType(fields[:len(df.columns)] + [StructField("_pid", IntegerType(), True)]
                         + fields[len(df.columns):] + [StructField("_head", BooleanType(), True)])
-    local = ranged.select(*df.columns, "_pid").mapInArrow(_shifter(key, carry, prefix), schema)
+    # Written once, so that the partition bounds come from the very partitions that the rows went through.
+    local = write_table(ranged.select(*df.columns, "_pid").mapInArrow(_shifter(key, carry, prefix), schema), "previous-rows")
 
     # One row per non-empty partition: its first key and its last row.
     position = F.struct(F.col(key), *[F.col(c) for c in order])
-    bounds = shuffled.withColumn("_pid", F.spark_partition_id()).groupBy("_pid").agg(
+    bounds = local.groupBy("_pid").agg(
         F.min_by(F.col(key), position).alias("_first"),
         F.max_by(F.struct(F.col(key).alias("_k"), *[F.col(c).alias(f"_v{i}") for i, c in enumerate(carry)]),
                  position).alias("_last"))

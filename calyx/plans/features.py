@@ -184,10 +184,12 @@ def stratified_sample_by_taxon(spark: SparkSession, data_dir: str,
                                fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """About ``fraction`` of the valid current readings of every curated taxon.
 
-    Each reading is kept independently (a Bernoulli draw per row), so every
-    taxon, large or small, is sampled at the same rate without grouping.
+    A reading is kept by a seeded hash of its id, so every taxon, large or
+    small, is sampled at the same rate without grouping, and a retried task
+    draws the same readings again.
     """
     v = with_specimen_taxon(common.valid(spark, data_dir).select("reading_id", "specimen_id", *FEATURES),
                             common.specimens(spark, data_dir))
-    return v.where(F.rand(seed) < F.lit(fraction)).select("reading_id", "taxon_code", *FEATURES)
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("reading_id")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return v.where(draw < F.lit(fraction)).select("reading_id", "taxon_code", *FEATURES)
 

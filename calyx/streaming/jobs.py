@@ -75,11 +75,13 @@ def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
 # table as of batch b. Every ``compact_every`` batches the job writes a new
 # snapshot from the previous one and the batches since, so a reader scans
 # one snapshot plus a few recent batches however long the stream has run.
+# ``complete`` lists the finished snapshots; one that a crash cut short is not
+# in it, so nobody reads it and the replayed batch writes it again.
 
 def _latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Batch id of the newest snapshot (strictly before ``before`` when given)."""
     try:
-        snaps = spark.read.parquet(f"{root}/snapshots").select("upto").distinct()
+        snaps = spark.read.parquet(f"{root}/complete")
     except Exception as err:  # no snapshot written yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -118,9 +120,11 @@ def upsert_current_readings(deliveries: DataFrame, table_root: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         current_readings(batch).write.mode("overwrite").parquet(f"{table_root}/batches/batch_id={batch_id}")
-        if compact_every and (batch_id + 1) % compact_every == 0:
+        due = compact_every and (batch_id + 1) % compact_every == 0
+        if due and _latest_snapshot(spark, table_root, batch_id + 1) != batch_id:
             _merged(spark, table_root, batch_id, ddl).write.mode("overwrite") \
                 .parquet(f"{table_root}/snapshots/upto={batch_id}")
+            spark.createDataFrame([(batch_id,)], "upto int").coalesce(1).write.mode("append").parquet(f"{table_root}/complete")
 
     return _start(deliveries.writeStream.foreachBatch(write), checkpoint, available_now)
 

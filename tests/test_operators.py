@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from calyx.functions.labels import clean_label_text, label_code_map
@@ -404,3 +405,18 @@ def test_previous_row_across_batches_and_null_keys(spark):
             want[i] = (ordered[j - 1][1], ordered[j - 1][0]) if j else (None, None)
     assert len(out) == len(rows)
     assert got == want
+
+
+def test_previous_row_with_columns_that_are_not_carried(spark):
+    from calyx.operators.sequence import with_previous
+    rows = spark.range(120_000).selectExpr("if(id % 3 = 0, 1, id % 50) as k", "id as t", "concat('note ', id) as note")
+    found = with_previous(rows, "k", ["t"], ["t"], partitions=6)
+    want = F.lag("t").over(Window.partitionBy("k").orderBy("t"))
+    assert found.withColumn("want", want).where(~F.col("prev_t").eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_correlation_of_a_single_row(spark):
+    import math
+    one = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
+    r = {(x["feature_a"], x["feature_b"]): x["r"] for x in correlation_matrix(one, ["a", "b"]).collect()}
+    assert r["a", "a"] == r["b", "b"] == 1.0 and math.isnan(r["a", "b"]) and math.isnan(r["b", "a"])

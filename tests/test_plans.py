@@ -59,12 +59,8 @@ def test_site_statistics_are_broadcast(spark, folder):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_previous_rows_take_one_range_shuffle(spark, folder):
-    df = timeline.reading_gap_per_specimen(spark, folder)
-    df.collect()
-    # After execution the adaptive plan holds its final form, with reused stages marked.
-    final = plan_of(df).split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
-    lines = [line for line in final.splitlines() if "rangepartitioning" in line]
-    assert len([line for line in lines if "ReusedExchange" not in line]) == 1
-    assert len([line for line in lines if "ReusedExchange" in line]) == 1
-    assert "MapInArrow" in final
+def test_previous_rows_are_shuffled_once(spark, folder):
+    """The rows go through one range shuffle, are written, and only one row per partition is shuffled after that."""
+    plan = plan_of(timeline.reading_gap_per_specimen(spark, folder))
+    assert "rangepartitioning" not in plan and "previous-rows" in plan
+    assert "hashpartitioning(specimen_id" not in plan and "BroadcastHashJoin" in plan

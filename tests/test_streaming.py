@@ -57,6 +57,27 @@ def test_upsert_survives_restart(spark, deliveries, scratch, compact_every):
         assert os.path.isdir(f"{out}/snapshots")
 
 
+def test_upsert_recovers_from_a_partial_snapshot(spark, deliveries, scratch):
+    """A crash while a snapshot is written: the batch isn't committed, and half of the snapshot is there."""
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    start = lambda s: jobs.upsert_current_readings(s, out, ck, compact_every=2)
+    os.makedirs(f"{scratch}/in")
+    stream = jobs.read_stream(spark, f"{scratch}/in", deliveries.schema, max_files_per_trigger=1)
+    deliver(deliveries, scratch, 2, 0, 2)
+    start(stream).awaitTermination()
+    half = spark.read.parquet(f"{out}/snapshots/upto=1").where("reading_id % 2 = 0").persist()
+    half.count()
+    half.write.mode("overwrite").parquet(f"{out}/snapshots/upto=1")
+    os.rename(f"{out}/complete", f"{scratch}/complete-not-written")
+    os.remove(f"{ck}/commits/1")
+    for crc in (f"{ck}/commits/.1.crc",):
+        if os.path.exists(crc):
+            os.remove(crc)
+    assert diff_rows(jobs.read_current_table(spark, out, SCHEMA).collect(), current_readings(deliveries).collect()) == []
+    start(stream).awaitTermination()
+    assert diff_rows(jobs.read_current_table(spark, out, SCHEMA).collect(), current_readings(deliveries).collect()) == []
+
+
 def test_label_day_counts_no_double_count(spark, deliveries, scratch):
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     run_twice(spark, deliveries, scratch, lambda s: jobs.label_day_counts(s, out, ck))
