@@ -20,7 +20,8 @@ def components(links: DataFrame) -> DataFrame:
     component meet in its root. Two sums a step reach the driver. Links from a
     node to itself and repeated links don't matter; no links give no rows.
     """
-    now, before = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), None
+    now = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before: tuple[int, object] = (0, None)  # of a table without links
     while True:
         both = _towards_smallest(now.union(now.select("b", "a")))
         far = both.where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).where("a <> b").distinct()
@@ -31,3 +32,19 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())
         before = state
+
+
+def merged_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots``, as :func:`components` gives them, after more links ``a, b``.
+
+    Only the roots that the links lead to are joined anew, so the work follows
+    the new links and not the components there are. Nodes may be new.
+    """
+    ends = links
+    for end in "ab":
+        ends = (ends.join(roots.select(F.col("node").alias(end), F.col("root").alias("_root")), end, "left")
+                .withColumn(end, F.coalesce("_root", end)).drop("_root"))
+    higher = components(ends)
+    moved = higher.select(F.col("node").alias("root"), F.col("root").alias("_to"))
+    return write_table(roots.join(moved, "root", "left").select("node", F.coalesce("_to", "root").alias("root"))
+                       .union(higher.join(roots, "node", "left_anti")), "components")

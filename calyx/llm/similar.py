@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from calyx.llm.graph import components
+from calyx.llm.graph import components, merged_components
 from calyx.llm.words import Words, map_texts, mix, whole_windows, window_hashes
 from calyx.session import write_table
 from calyx.sources.tables import read_table
@@ -206,13 +206,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = write_table(map_texts(texts, full_sets, "node long, size long, shingles binary, bits binary", keep=("node",)), "sets")
 
     hubs = groups.where("node <> hub").groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a"))
-    links = _verified(hubs.select("a", "b"), sets)
-    roots = components(links)
-
+    roots = components(_verified(hubs.select("a", "b"), sets))
     for nearest in (True, True, False):
-        more = _verified(_pairs_between(groups, roots, sets, nearest), sets)
-        links = links.union(more)
-        roots = components(links)
+        roots = merged_components(roots, _verified(_pairs_between(groups, roots, sets, nearest), sets))
 
     rooted = summary.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("least"))
