@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from calyx.operators.bounded import bounded_local
+from calyx.session import write_table
 
 _RUNS = re.compile(r"[ _]+")
 
@@ -47,21 +47,20 @@ def clean_label(labels: Column) -> Column:
     return _clean_label_udf()(labels)
 
 
-def label_code_map(labels: DataFrame, taxa: DataFrame, label_col: str = "label",
-                   max_labels: int = 100_000) -> DataFrame:
+def label_code_map(labels: DataFrame, taxa: DataFrame, label_col: str = "label") -> DataFrame:
     """``(label, taxon_code)`` for every distinct non-null label in ``labels``.
 
     ``taxon_code`` is null when the cleaned label is not a code of ``taxa``.
     Pass the raw delivery table: its distinct labels cover every derived
-    frame, and collecting them is one light scan with map-side distinct.
-    When they fit under ``max_labels`` the map is broadcast.
+    frame, and finding them is one light scan with map-side distinct. The
+    map is written once; Spark broadcasts it when the files are small enough.
     """
     distinct = labels.select(F.col(label_col).alias("label")).where(F.col("label").isNotNull()).distinct()
     codes = taxa.select(F.col("taxon_code").alias("_code")).distinct()
     cleaned = distinct.withColumn("_clean", clean_label(F.col("label")))
     mapped = cleaned.join(codes, cleaned["_clean"] == codes["_code"], "left") \
         .select("label", F.col("_code").alias("taxon_code"))
-    return bounded_local(mapped, max_labels)
+    return write_table(mapped, "label-codes")
 
 
 def with_taxon_code(df: DataFrame, code_map: DataFrame, label_col: str = "label",

@@ -10,7 +10,6 @@ rather than pulling an unbounded result through the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 
 class TooManyRows(RuntimeError):
@@ -23,17 +22,3 @@ def collect_bounded(df: DataFrame, limit: int, what: str = "result") -> list[Row
     if len(rows) > limit:
         raise TooManyRows(f"{what} has more than {limit} rows; refusing to collect it")
     return rows
-
-
-def bounded_local(df: DataFrame, limit: int) -> DataFrame:
-    """``df`` as a broadcast local relation when it has at most ``limit`` rows.
-
-    The rows are fetched once (at most ``limit + 1`` of them), so the size
-    is proven before the broadcast hint is given. Beyond the bound the
-    distributed frame is returned unchanged and the join stays a shuffle
-    join (which adaptive execution may still turn into a broadcast).
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

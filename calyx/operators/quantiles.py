@@ -1,196 +1,77 @@
-"""Exact quantiles by rank, without a global sort.
+"""Exact quantiles by rank, in one plan for every size.
 
 The p-quantile of n values is the value of rank ``ceil(p*n)`` in ascending
 order, with no interpolation; equal values each take a rank (Spark's
 ``percentile_disc``). ``percentile_disc`` gathers every distinct value of a
 group in one buffer, which does not survive a large group. Here:
 
-1. one pass computes n and approximate quantiles just below and above
-   each p; they bracket the wanted rank;
-2. one pass counts, per bracket, the values below it and inside it;
-3. brackets still holding more than ``max_bracket_rows`` values are
-   narrowed with approximate quantiles of their own rows, and counted
-   again;
-4. the distinct values inside each bracket are counted, and a running sum
-   over them (one small window per bracket) picks the exact value.
+1. copies of a value are counted, so ties cost nothing from here on;
+2. values are counted per band of nearly equal size, and a running sum over
+   a group's bands (some thousands at most) finds the band of each rank;
+3. a running sum over the distinct values of those bands alone picks the value.
 
-Only the bracket bounds (groups x features x probabilities) reach the
+So no task sorts more than one band of one group, and nothing reaches the
 driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calyx.operators.bounded import collect_bounded
+#: Bands for each factor e in size: values of one band lie within 1.6 % of each other.
+BANDS_PER_E = 64
+#: Above the highest band number that a double can reach.
+BAND_SHIFT = 50_000
 
-_GRID = 1000
 
+def _band(value: str) -> Column:
+    """A number that never falls as the value grows; zero is a band of its own."""
+    size = F.floor(F.least(F.log(F.abs(value)) * BANDS_PER_E, F.lit(float(BAND_SHIFT)))) + BAND_SHIFT
+    return F.when(F.col(value) > 0, size).when(F.col(value) < 0, -size).otherwise(F.lit(0))
 
-def rank_of(p: float, n: int) -> int:
-    """``ceil(p * n)`` computed exactly (0.3 * 10 is 3), and at least 1."""
-    return max(1, math.ceil(Decimal(str(p)) * n))
 
+def _rank(p: float, n: str) -> Column:
+    """``ceil(p * n)`` in decimal arithmetic (0.3 * 10 is 3), and at least 1."""
+    return F.greatest(F.lit(1), F.ceil(F.lit(Decimal(str(p))) * F.col(n))).cast("long")
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    by: Sequence[str] = (), accuracy: int = 10_000,
-                    max_bracket_rows: int = 2_000_000, max_groups: int = 100_000) -> DataFrame:
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles per group and column: ``(by..., feature, p, value)``.
 
-    Null and NaN values are ignored. Groups with no values give no rows.
-    """
-    by = list(by)
-    spark = df.sparkSession
-    by_schema = [f"`{k}` {df.schema[k].dataType.simpleString()}" for k in by]
-    long = df.select(*by, *cols).unpivot(by, list(cols), "feature", "value") \
-        .where(F.col("value").isNotNull() & ~F.isnan("value"))
-    sizes = collect_bounded(long.groupBy(*by, "feature").agg(F.count("value").alias("n")),
-                            max_groups, "quantile groups")
-    if all(r["n"] <= max_bracket_rows for r in sizes):
-        return _small_groups(spark, long, sizes, probs, by, by_schema)
-
-    eps = 3.0 / accuracy
-    edges = sorted({min(max(p + s * eps, 0.0), 1.0) for p in probs for s in (-1, 1)})
-    stats = collect_bounded(
-        long.groupBy(*by, "feature").agg(
-            F.count("value").alias("n"),
-            F.percentile_approx("value", F.array(*[F.lit(e) for e in edges]), accuracy).alias("qs")),
-        max_groups, "quantile groups")
-
-    brackets = []
-    for row in stats:
-        qs = dict(zip(edges, row["qs"]))
-        for p in probs:
-            lo_p, hi_p = min(max(p - eps, 0.0), 1.0), min(max(p + eps, 0.0), 1.0)
-            brackets.append({
-                "key": tuple(row[k] for k in by) + (row["feature"], float(p)),
-                "lo": qs[lo_p] if lo_p > 0 else None,
-                "hi": qs[hi_p] if hi_p < 1 else None,
-                "target": rank_of(p, row["n"]), "n": row["n"], "below": 0})
-
-    def frame(items):
-        rows = [b["key"] + (b["lo"], b["hi"], b["target"] - b["below"]) for b in items]
-        schema = ", ".join(by_schema + ["feature string", "p double", "lo double", "hi double",
-                                        "need long"])
-        return spark.createDataFrame(rows, schema)
-
-    def joined(items):
-        # The bracket table is small (checked above) and built locally.
-        bf = frame(items).select(*[F.col(k).alias(f"_b_{k}") for k in by],
-                                 F.col("feature").alias("_f"), "p", "lo", "hi", "need")
-        cond = [long["feature"] == bf["_f"]] + [long[k].eqNullSafe(bf[f"_b_{k}"]) for k in by]
-        j = long.join(F.broadcast(bf), cond, "inner")
-        keys = [*[F.col(f"_b_{k}").alias(k) for k in by], F.col("_f").alias("feature"), "p"]
-        inside = (F.col("lo").isNull() | (F.col("value") >= F.col("lo"))) & \
-                 (F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
-        below = F.col("lo").isNotNull() & (F.col("value") < F.col("lo"))
-        return j, keys, inside, below
-
-    def key_of(r):
-        return tuple(r[k] for k in by) + (r["feature"], r["p"])
-
-    pending = brackets
-    for _ in range(10):
-        j, keys, inside, below = joined(pending)
-        counts = {key_of(r): (r["below"], r["inside"]) for r in collect_bounded(
-            j.groupBy(*keys).agg(F.count(F.when(below, 1)).alias("below"),
-                                 F.count(F.when(inside, 1)).alias("inside")),
-            len(pending), "bracket counts")}
-        retry, big = [], []
-        for b in pending:
-            b["below"], b["inside"] = counts.get(b["key"], (0, 0))
-            if not b["below"] < b["target"] <= b["below"] + b["inside"]:
-                # The approximation missed the rank: reopen the bracket.
-                b["lo"], b["hi"] = None, None
-                retry.append(b)
-            elif b["inside"] > max_bracket_rows:
-                big.append(b)
-        if big:
-            j, keys, inside, _ = joined(big)
-            grid = F.array(*[F.lit(i / _GRID) for i in range(_GRID + 1)])
-            for r in collect_bounded(
-                    j.where(inside).groupBy(*keys).agg(F.percentile_approx("value", grid, accuracy).alias("qs")),
-                    len(big), "narrowed brackets"):
-                b = next(x for x in big if x["key"] == key_of(r))
-                q = (b["target"] - b["below"]) / b["inside"]
-                lo_i, hi_i = math.floor((q - eps) * _GRID) - 1, math.ceil((q + eps) * _GRID) + 1
-                if lo_i > 0:
-                    b["lo"] = r["qs"][lo_i]
-                if hi_i < _GRID:
-                    b["hi"] = r["qs"][hi_i]
-        pending = retry + big
-        if not pending:
-            break
-
-    j, keys, inside, _ = joined(brackets)
-    counted = j.where(inside).groupBy(*keys, "need", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*by, "feature", "p").orderBy("value") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counted.withColumn("cum", F.sum("c").over(w)).where(F.col("cum") >= F.col("need")) \
-        .groupBy(*by, "feature", "p").agg(F.min("value").alias("value"))
-
-
-def _small_groups(spark, long: DataFrame, sizes, probs, by, by_schema) -> DataFrame:
-    """Every group holds at most the bracket limit: rank the distinct values directly.
-
-    Values are counted per ``(group, feature, value)``, a running sum over
-    the distinct values of each group gives the rank reached, and the
-    first value reaching each target rank is picked. No approximate pass
-    is needed.
+    Null and NaN values are ignored. Groups with no values give no rows; a
+    null group key is a group.
     """
-    targets = spark.createDataFrame(
-        [tuple(r[k] for k in by) + (r["feature"], float(p), rank_of(p, r["n"])) for r in sizes for p in probs],
-        ", ".join(by_schema + ["feature string", "p double", "need long"]))
-    counted = long.groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*by, "feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("cum", F.sum("c").over(w))
-    t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in by], F.col("feature").alias("_tf"), "p", "need")
-    cond = [ranked["feature"] == t["_tf"], ranked["cum"] >= t["need"]] + \
-        [ranked[k].eqNullSafe(t[f"_t_{k}"]) for k in by]
-    return ranked.join(F.broadcast(t), cond, "inner").groupBy(*by, "feature", "p") \
-        .agg(F.min("value").alias("value"))
-
-
-def exact_group_quantile(df: DataFrame, by: Sequence[str], value: str, p: float = 0.5,
-                         max_direct_rows: int = 1_000_000, max_large_groups: int = 100_000,
-                         out: str | None = None) -> DataFrame:
-    """Exact p-quantile of ``value`` for each of many groups: ``(by..., out)``.
-
-    For group counts too large to plan on the driver (one row per specimen,
-    say). Groups of at most ``max_direct_rows`` values are ranked by a
-    window over the group, so a task never holds more than that limit for
-    one group. The groups above the limit, of which there are at most
-    ``total / max_direct_rows``, are listed (with a checked bound), kept
-    apart with a broadcast semi-join, and go through :func:`exact_quantiles`,
-    whose bracket counting splits a hot group over many tasks. Null and NaN
-    values are ignored; groups with no values give no row.
+    keys = [*by, "feature"]
+    counted = (df.select(*by, *cols).unpivot(list(by), list(cols), "feature", "value")
+               .where(F.col("value").isNotNull() & ~F.isnan("value"))
+               .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_copies")).withColumn("_band", _band("value")))
+
+    group = Window.partitionBy(*keys)
+    so_far = Window.unboundedPreceding, Window.currentRow
+    ranks = F.array(*[F.struct(F.lit(float(p)).alias("p"), _rank(p, "_n").alias("_rank")) for p in probs])
+    wanted = (counted.groupBy(*keys, "_band").agg(F.sum("_copies").alias("_held"))
+              .withColumns({"_n": F.sum("_held").over(group),
+                            "_below": F.sum("_held").over(group.orderBy("_band").rowsBetween(*so_far)) - F.col("_held")})
+              .select(*keys, "_band", "_held", "_below", F.inline(ranks))
+              .where((F.col("_rank") > F.col("_below")) & (F.col("_rank") <= F.col("_below") + F.col("_held"))))
+
+    on = [*keys, "_band"]
+    wanted = wanted.select(*[F.col(k).alias(f"_of_{k}") for k in on], "_below", "p", "_rank")
+    inside = Window.partitionBy(*on, "p").orderBy("value").rowsBetween(*so_far)
+    reached = F.col("_below") + F.sum("_copies").over(inside)
+    return (counted.join(wanted, [counted[k].eqNullSafe(wanted[f"_of_{k}"]) for k in on])
+            .withColumn("_reached", reached)
+            .where((F.col("_reached") >= F.col("_rank")) & (F.col("_reached") - F.col("_copies") < F.col("_rank")))
+            .select(*keys, "p", "value"))
+
+
+def exact_group_quantile(df: DataFrame, by: Sequence[str], value: str, p: float = 0.5, out: str | None = None) -> DataFrame:
+    """Exact p-quantile of one column for each group: ``(by..., out)``.
+
+    As :func:`exact_quantiles`, in one column per group.
     """
-    by = list(by)
-    out = out or f"{value}_p"
-    vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    large = collect_bounded(sizes.where(F.col("_n") > max_direct_rows).select(*by), max_large_groups,
-                            "large quantile groups")
-    need = F.greatest(F.lit(1), F.ceil(F.lit(Decimal(str(p))) * F.col("_n"))).cast("long")
-    ordered = Window.partitionBy(*by).orderBy("_v")
-    # Same partitioning and order as the rank, so both come from one sort of the group.
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    small = vals
-    if large:
-        keys = F.broadcast(df.sparkSession.createDataFrame(large, vals.select(*by).schema))
-        small = vals.join(keys, [vals[k].eqNullSafe(keys[k]) for k in by], "left_anti")
-    direct = small.select(*by, "_v", F.count(F.lit(1)).over(whole).alias("_n"),
-                          F.row_number().over(ordered).alias("_r")) \
-        .where(F.col("_r") == need).select(*by, F.col("_v").alias(out))
-    if not large:
-        return direct
-    keys = F.broadcast(df.sparkSession.createDataFrame(large, vals.select(*by).schema))
-    big = vals.join(keys, [vals[k].eqNullSafe(keys[k]) for k in by], "left_semi")
-    bracketed = exact_quantiles(big, ["_v"], [p], by=by, max_groups=max_large_groups) \
-        .select(*by, F.col("value").alias(out))
-    return direct.unionByName(bracketed)
+    return exact_quantiles(df, [value], [p], by).select(*by, F.col("value").alias(out or f"{value}_p"))

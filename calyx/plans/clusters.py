@@ -301,19 +301,22 @@ def model_taxon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted Rand index between the assignments of every pair of saved models.
 
-    Each valid current reading is assigned by every model in one pass; the
-    cluster-by-cluster counts of each pair of models give how far the two
-    saved clusterings agree, with no labels needed.
+    Each valid current reading is assigned by every model in one pass, and
+    readings with the same clusters throughout are counted. The pairs of
+    models are formed on those counts; they give how far two saved
+    clusterings agree, with no labels needed.
     """
     models = all_models(common.centre_sets(spark, data_dir), FEATURES)
     ids = sorted(models)
     if len(ids) < 2:
         return spark.createDataFrame([], "model_a bigint, model_b bigint, n bigint, ari double")
-    near = {m: nearest_centre(FEATURES, models[m]).getField("cluster") for m in ids}
+    near = {m: F.col(f"_in_{m}") for m in ids}
+    counts = common.valid(spark, data_dir).groupBy(*[
+        nearest_centre(FEATURES, models[m]).getField("cluster").alias(f"_in_{m}") for m in ids]).agg(F.count(F.lit(1)).alias("n"))
     pairs_of_models = F.array(*[
         F.struct(F.lit(a).cast("bigint").alias("model_a"), F.lit(b).cast("bigint").alias("model_b"),
                  near[a].alias("cluster_a"), near[b].alias("cluster_b"))
         for i, a in enumerate(ids) for b in ids[i + 1:]])
-    cells = common.valid(spark, data_dir).select(F.explode(pairs_of_models).alias("p")).select("p.*") \
-        .groupBy("model_a", "model_b", "cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("n"))
+    cells = counts.select("n", F.explode(pairs_of_models).alias("p")).select("n", "p.*") \
+        .groupBy("model_a", "model_b", "cluster_a", "cluster_b").agg(F.sum("n").alias("n"))
     return adjusted_rand(cells, "cluster_a", "cluster_b", by=["model_a", "model_b"])

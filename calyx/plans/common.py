@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calyx.functions.features import FEATURES, valid_rows
 from calyx.operators.readings import current_readings
+from calyx.session import write_table
 from calyx.sources.tables import read_table
 
 
@@ -24,6 +25,14 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_rows(current(spark, data_dir), FEATURES)
 
 
+def valid_once(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Columns of the valid current readings, written, for jobs that pass over them more than once.
+
+    The deliveries are read and deduplicated a single time.
+    """
+    return write_table(valid(spark, data_dir).select(*cols), "valid-readings")
+
+
 def specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "specimens")
 

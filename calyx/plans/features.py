@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calyx.functions.features import FEATURES
-from calyx.operators.bounded import bounded_local
+from calyx.functions.features import FEATURES, stack_rows
 from calyx.operators.quantiles import exact_group_quantile
 from calyx.operators.readings import with_specimen_taxon
-from calyx.operators.scaling import minmax_fit, range_unit_fit, standard_fit
+from calyx.operators.scaling import minmax_fit, range_unit_fit
 from calyx.plans import common
 from calyx.session import write_table
 
@@ -31,37 +30,45 @@ def minmax_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scaled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid current readings rescaled to [0, 1] per feature."""
-    v = common.valid(spark, data_dir).select("reading_id", *FEATURES)
+    v = common.valid_once(spark, data_dir, "reading_id", *FEATURES)
     return minmax_fit(v, FEATURES).transform(v)
 
 
 def feature_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and sample stddev of the min-max scaled features (the unit-variance fit)."""
-    v = common.valid(spark, data_dir).select(*FEATURES)
-    scaled = minmax_fit(v, FEATURES).transform(v)
-    return standard_fit(scaled, FEATURES).to_frame(spark)
+    """Mean and sample stddev of the min-max scaled features (the unit-variance fit).
+
+    Scaling shifts and divides, so both follow from one aggregate of the raw
+    values. A constant feature is 0.5 throughout; no rows give a null mean.
+    """
+    wide = common.valid(spark, data_dir).agg(*[
+        f(c).alias(f"_{name}_{c}") for c in FEATURES
+        for name, f in (("mean", F.avg), ("sd", F.stddev_samp), ("min", F.min), ("max", F.max))])
+    width = {c: F.col(f"_max_{c}") - F.col(f"_min_{c}") for c in FEATURES}
+    mean = [F.when(width[c] > 0, (F.col(f"_mean_{c}") - F.col(f"_min_{c}")) / width[c]).when(width[c] == 0, 0.5) for c in FEATURES]
+    sd = [F.when(width[c] > 0, F.col(f"_sd_{c}") / width[c]).otherwise(0.0) for c in FEATURES]
+    return wide.select(stack_rows(len(FEATURES), [("feature", [F.lit(c) for c in FEATURES]), ("mean", mean), ("stddev", sd)]))
 
 
 def standardised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clustering input: ``(x - min) / sd`` per feature, nothing centred."""
-    v = common.valid(spark, data_dir).select("reading_id", *FEATURES)
+    v = common.valid_once(spark, data_dir, "reading_id", *FEATURES)
     return range_unit_fit(v, FEATURES).transform(v)
 
 
-def _group_stats_join(df: DataFrame, stats: DataFrame, key: str, max_groups: int = 100_000) -> DataFrame:
+def _group_stats_join(df: DataFrame, stats: DataFrame, key: str) -> DataFrame:
     """Join per-group statistics back to the rows of each group.
 
-    The statistics have one row per group; when that is small it is held
-    as a local relation and broadcast, so the hot group (a site with a
-    tenth of the rows) never lands in one task of a shuffle join.
+    The statistics have one row per group and are written first. From the
+    size of the files Spark chooses a broadcast, or else a shuffle join whose
+    hot groups adaptive execution splits.
     """
-    small = bounded_local(stats.withColumnRenamed(key, "_g"), max_groups)
+    small = write_table(stats.withColumnRenamed(key, "_g"), "group-statistics")
     return df.join(small, df[key].eqNullSafe(small["_g"]), "left").drop("_g")
 
 
 def minmax_scaled_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid current readings rescaled to [0, 1] within their own site."""
-    v = common.valid(spark, data_dir).select("reading_id", "site_id", *FEATURES)
+    v = common.valid_once(spark, data_dir, "reading_id", "site_id", *FEATURES)
     stats = v.groupBy("site_id").agg(*[F.min(c).alias(f"_mn_{c}") for c in FEATURES],
                                      *[F.max(c).alias(f"_mx_{c}") for c in FEATURES])
     j = _group_stats_join(v, stats, "site_id")
@@ -77,8 +84,8 @@ def centred_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     ``(x - mean) / stddev`` with the taxon's mean and sample stddev; null
     when the stddev is 0 or undefined.
     """
-    v = with_specimen_taxon(common.valid(spark, data_dir).select("reading_id", "specimen_id", *FEATURES),
-                            common.specimens(spark, data_dir))
+    v = write_table(with_specimen_taxon(common.valid(spark, data_dir).select("reading_id", "specimen_id", *FEATURES),
+                                        common.specimens(spark, data_dir)), "readings-with-taxon")
     stats = v.groupBy("taxon_code").agg(*[F.avg(c).alias(f"_m_{c}") for c in FEATURES],
                                         *[F.stddev_samp(c).alias(f"_s_{c}") for c in FEATURES])
     j = _group_stats_join(v, stats, "taxon_code")
@@ -110,9 +117,9 @@ def _zscore_drift(spark: SparkSession, data_dir: str, by: list[str]) -> DataFram
     so readings are aggregated per group and per taxon first, and only the
     two small aggregates are joined.
     """
-    v = with_specimen_taxon(
+    v = write_table(with_specimen_taxon(
         common.valid(spark, data_dir).select(*by, "specimen_id", "measured_at", *FEATURES),
-        common.specimens(spark, data_dir))
+        common.specimens(spark, data_dir)), "readings-with-taxon")
     stats = v.groupBy("taxon_code").agg(*[F.avg(c).alias(f"_m_{c}") for c in FEATURES],
                                         *[F.stddev_samp(c).alias(f"_s_{c}") for c in FEATURES])
     grouped = v.groupBy(*by, F.trunc(F.to_date("measured_at"), "month").alias("month"), "taxon_code").agg(

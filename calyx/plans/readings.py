@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calyx.functions.features import FEATURES, all_ok, is_ok_value, stack_rows
-from calyx.operators.readings import quarantine_reason
+from calyx.operators.readings import current_readings, quarantine_reason
 from calyx.plans import common
 from calyx.session import write_table
 
@@ -37,22 +37,26 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` current readings with the smallest reading_id, every column.
 
-    Each task keeps its own smallest ``n`` before the final merge
-    (``TakeOrderedAndProject``), so the preview never sorts the table.
+    The ids are found from their column alone, so only the rows of ``n``
+    readings are read in full width, deduplicated and sorted.
     """
-    return common.current(spark, data_dir).orderBy("reading_id").limit(n)
+    rows = common.readings(spark, data_dir)
+    first = rows.select(F.col("reading_id").alias("_first")).distinct().orderBy("_first").limit(n)
+    shown = rows.join(F.broadcast(first), rows["reading_id"].eqNullSafe(first["_first"]), "left_semi")
+    return current_readings(shown).orderBy("reading_id").limit(n)
 
 
 def reading_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows delivered, distinct records, distinct readings and valid current readings.
 
-    One shuffle by reading_id: per reading, the rows, its distinct
-    revisions and whether the highest revision is valid; then a global sum.
+    One shuffle by reading_id serves both steps: rows are counted per record,
+    then records per reading, with the validity of the highest revision.
     """
-    per_reading = common.readings(spark, data_dir).groupBy("reading_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("revision").alias("records"),
-        F.max_by(all_ok(FEATURES).cast("int"), "revision").alias("ok"))
+    per_record = (common.readings(spark, data_dir).select("reading_id", "revision", all_ok(FEATURES).cast("int").alias("ok"))
+                  .repartition("reading_id").groupBy("reading_id", "revision")
+                  .agg(F.count(F.lit(1)).alias("rows"), F.max("ok").alias("ok")))
+    per_reading = per_record.groupBy("reading_id").agg(
+        F.sum("rows").alias("rows"), F.count("revision").alias("records"), F.max_by("ok", "revision").alias("ok"))
     return per_reading.agg(
         F.sum("rows").cast("bigint").alias("n_rows"), F.sum("records").cast("bigint").alias("n_records"),
         F.count(F.lit(1)).alias("n_readings"), F.coalesce(F.sum("ok"), F.lit(0)).cast("bigint").alias("n_valid"))
@@ -74,10 +78,13 @@ def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A feature changed when its value in the highest revision differs from
     the lowest one; two nulls or two NaN are equal. Copies of a record are
-    identical, so any copy stands for it.
+    identical, so any copy stands for it. One shuffle by reading_id serves
+    both the records and the readings.
     """
-    agg = common.readings(spark, data_dir).groupBy("reading_id").agg(
-        F.count_distinct("revision").alias("revisions"), F.max("revision").alias("last_revision"),
+    records = (common.readings(spark, data_dir).select("reading_id", "revision", *FEATURES).repartition("reading_id")
+               .groupBy("reading_id", "revision").agg(*[F.first(c).alias(c) for c in FEATURES]))
+    agg = records.groupBy("reading_id").agg(
+        F.count("revision").alias("revisions"), F.max("revision").alias("last_revision"),
         *[F.max_by(c, "revision").alias(f"_hi_{c}") for c in FEATURES],
         *[F.min_by(c, "revision").alias(f"_lo_{c}") for c in FEATURES])
     changed = {c: ~F.col(f"_hi_{c}").eqNullSafe(F.col(f"_lo_{c}")) for c in FEATURES}

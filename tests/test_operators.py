@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from calyx.functions.labels import clean_label_text, label_code_map
 from calyx.operators.clustering import assign, lloyd, model_centres, seeded_kmeans
 from calyx.operators.evaluation import purity, silhouette, silhouette_per_cluster
 from calyx.operators.profiling import approx_quantiles, correlation_matrix, describe
-from calyx.operators.quantiles import exact_group_quantile, exact_quantiles, rank_of
+from calyx.operators.quantiles import exact_group_quantile, exact_quantiles
 from calyx.operators.readings import current_readings, quarantine_reason
 from calyx.operators.scaling import MinMaxModel, RangeUnitModel, minmax_fit, range_unit_fit, standard_fit
 
@@ -69,10 +70,36 @@ def test_separable_quartiles(sep):
     assert [got[("y", p)] for p in (0.25, 0.5, 0.75)] == [12, 16, 30]
 
 
-def test_rank_is_exact():
+def rank_of(p, n):
+    return max(1, math.ceil(Decimal(str(p)) * n))
+
+
+def test_rank_is_exact(spark):
     assert rank_of(0.3, 10) == 3
     assert rank_of(0.1, 30) == 3
     assert rank_of(0.5, 1) == 1
+    for p, n in [(0.3, 10), (0.1, 30), (0.5, 1)]:
+        got = exact_quantiles(one_col(spark, [float(i) for i in range(1, n + 1)]), ["x"], [p]).collect()
+        assert [r["value"] for r in got] == [rank_of(p, n)]
+
+
+def test_quantiles_of_extreme_values(spark):
+    values = [-math.inf, -1e308, -2.5, -5e-324, -0.0, 0.0, 5e-324, 1e-9, 2.5, 2.5, 2.51, 1e308, math.inf]
+    probs = [round((i + 1) / len(values) - 0.01, 4) for i in range(len(values))]
+    got = {r["p"]: r["value"] for r in exact_quantiles(one_col(spark, values[::-1]), ["x"], probs).collect()}
+    assert [got[p] for p in probs] == values
+
+
+def test_tied_values_take_no_more_jobs(spark):
+    """The quantiles are one lazy plan: building it starts no job, whatever the values."""
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("quantile-plan", "building only")
+    df = spark.range(50_000).select(F.when(F.col("id") % 10 < 9, 1.5).otherwise(F.col("id") / 4.0).alias("x"))
+    out = exact_quantiles(df, ["x"], [0.5, 0.95])
+    assert not tracker.getJobIdsForGroup("quantile-plan")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    values = sorted(1.5 if i % 10 < 9 else i / 4 for i in range(50_000))
+    assert {r["p"]: r["value"] for r in out.collect()} == {p: values[rank_of(p, 50_000) - 1] for p in (0.5, 0.95)}
 
 
 def brute_quantile(values, p):
@@ -86,18 +113,16 @@ def brute_quantile(values, p):
 def test_exact_quantiles_match_sorting(spark, values, probs):
     vals = [v / 4.0 for v in values]
     df = spark.createDataFrame([(i % 3, v) for i, v in enumerate(vals)], "g int, x double")
-    # A tiny bracket limit and a coarse sketch force the narrowing and reopening paths;
-    # the default limit takes the direct path for small groups.
-    for kwargs in ({"accuracy": 50, "max_bracket_rows": 7}, {}):
-        out = exact_quantiles(df, ["x"], probs, by=["g"], **kwargs).collect()
-        got = {(r["g"], r["p"]): r["value"] for r in out}
-        for g in range(3):
-            group = [v for i, v in enumerate(vals) if i % 3 == g]
-            for p in probs:
-                if group:
-                    assert got[(g, p)] == brute_quantile(group, p)
-                else:
-                    assert (g, p) not in got
+    out = exact_quantiles(df, ["x"], probs, by=["g"]).collect()
+    got = {(r["g"], r["p"]): r["value"] for r in out}
+    assert len(got) == len(out)
+    for g in range(3):
+        group = [v for i, v in enumerate(vals) if i % 3 == g]
+        for p in probs:
+            if group:
+                assert got[(g, p)] == brute_quantile(group, p)
+            else:
+                assert (g, p) not in got
 
 
 def test_approx_quantiles_rank_error(spark):
@@ -362,15 +387,14 @@ def test_adjusted_rand_matches_pair_counting(spark, rows):
         assert got["ari"] == pytest.approx(want, abs=1e-12)
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 3])
 @pytest.mark.parametrize("p", [0.5, 0.25, 0.9])
-def test_group_quantile_matches_sorting(spark, limit, p):
+def test_group_quantile_matches_sorting(spark, p):
     # One group far larger than the others, ties, a null key, and null and NaN values to be ignored.
     rows = [("hot", float(v % 7)) for v in range(40)] + [("a", 2.0), ("a", 2.0), ("a", 1.0)] + \
         [("b", 5.0)] + [(None, 3.0), (None, 1.0)] + [("c", None), ("c", NAN)] + [("d", NAN), ("d", 4.0)]
     df = spark.createDataFrame(rows, "g string, x double")
     got = {r["g"]: r["q"] for r in
-           exact_group_quantile(df, ["g"], "x", p, max_direct_rows=limit, out="q").collect()}
+           exact_group_quantile(df, ["g"], "x", p, out="q").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         xs = sorted(x for k, x in rows if k == g and x is not None and not math.isnan(x))

@@ -18,10 +18,29 @@ def folder(data_root):
 
 def test_dedup_limits_before_the_shuffle(spark, folder):
     plan = plan_of(readings.reading_row_count(spark, folder)) + plan_of(
-        features.standardised_readings(spark, folder))
+        features.feature_vectors(spark, folder))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("job", [
+    features.minmax_scaled_readings, features.standardised_readings, features.minmax_scaled_by_site,
+    features.centred_zscores_by_taxon, features.zscore_outliers, features.feature_zscore_drift_by_month,
+    features.instrument_drift_by_month])
+def test_scaling_reads_the_deliveries_once(spark, folder, job):
+    """The fit and the scaled rows share one written table of valid readings."""
+    assert "specimen_readings" not in plan_of(job(spark, folder))
+
+
+@pytest.mark.parametrize("job", [readings.reading_row_count, readings.revision_changes])
+def test_one_shuffle_by_reading(spark, folder, job):
+    assert plan_of(job(spark, folder)).count("Exchange hashpartitioning") == 1
+
+
+def test_preview_finds_its_readings_before_reading_them_whole(spark, folder):
+    plan = plan_of(readings.reading_preview(spark, folder))
+    assert "LeftSemi, BuildRight" in plan and "TakeOrderedAndProject" in plan
+
+
 def test_top_k_per_taxon_limits_before_the_shuffle(spark, folder):
     plan = plan_of(timeline.largest_petals_per_taxon(spark, folder))
     assert plan.count("WindowGroupLimit") >= 2 and "Partial" in plan
@@ -37,7 +56,7 @@ def test_no_python_in_the_plan(spark, folder, job):
 
 
 def test_label_cleaning_runs_on_distinct_labels_only(spark, folder):
-    # The cleaned map is built and collected first; the job itself joins a broadcast local table.
+    # The cleaned map is written first; the job itself joins that small table.
     plan = plan_of(labels.canonical_label_counts(spark, folder))
     assert "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
