@@ -69,11 +69,19 @@ def _damp(counts: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(np.maximum(counts, 1) + 50.0) * 10
 
 
-def telling_features(in_toxic: np.ndarray, in_any: np.ndarray, n_toxic: int, n_any: int, prior: float, min_texts: int = 8,
-                     min_purity: float = 0.5) -> np.ndarray:
-    """Buckets in enough toxic texts that, by estimate, are toxic in at least ``min_purity`` of all texts that have them."""
-    purity = prior * in_toxic / max(n_toxic, 1) / np.maximum(in_any, 1) * n_any
-    return (in_toxic >= min_texts) & (purity >= min_purity)
+def telling_features(in_toxic: np.ndarray, in_any: np.ndarray, n_toxic: int, n_any: int, prior: float, lift: float = 1.5,
+                     errors: float = 2.6) -> np.ndarray:
+    """Buckets that are surely found more often in toxic texts than chance explains.
+
+    The purity of a bucket is the share of toxic texts among all that have it. Its lower confidence bound (Wilson's, so many
+    standard ``errors`` down) has to reach ``lift`` times the prior, or one half if that is less. So a few texts are enough
+    for a bucket that hardly occurs elsewhere.
+    """
+    n = np.maximum(in_toxic + in_any, 1)
+    part, square = in_toxic / n, errors**2
+    low = (part + square / (2 * n) - errors * np.sqrt(part * (1 - part) / n + square / (4 * n**2))) / (1 + square / n)
+    purity = prior * low / (1 - low) * n_any / max(n_toxic, 1)
+    return (in_toxic > 1) & (purity >= min(lift * prior, 0.5))
 
 
 def train_pu(codes: list[np.ndarray], n_words: np.ndarray, known: np.ndarray, prior: float, steps: int = 150,
@@ -104,22 +112,41 @@ def train_pu(codes: list[np.ndarray], n_words: np.ndarray, known: np.ndarray, pr
     return ToxicityModel(weights, float(b))
 
 
+def _sample(docs: DataFrame, labels: DataFrame, max_positive: int, max_unlabelled: int) -> tuple[DataFrame, float | None]:
+    """``doc_id, known`` of the texts to learn from, and the share of toxic ones where they come from.
+
+    If there are too many toxic texts, the languages with the most are thinned and rare ones keep all of theirs. Unlabelled
+    texts and the share are thinned alike, so that the common words of a rare language do not pass for toxic.
+    """
+    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    ids = docs.select("doc_id", lang.alias("lang"))
+    pick = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) + 1) / (1 << 40)
+    known = write_table(labels.join(ids, "doc_id").where("toxic in (0, 1)").groupBy("doc_id")
+                        .agg(F.max("toxic").alias("toxic"), F.min("lang").alias("lang")), "toxicity-labels")
+    sizes = known.groupBy("lang").agg(F.greatest(F.sum("toxic"), F.lit(1)).alias("n"))
+    toxic = (known.where("toxic = 1").join(F.broadcast(sizes), "lang").select("doc_id", (pick * F.col("n")).alias("turn"))
+             .orderBy("turn", "doc_id").limit(max_positive))
+    n_toxic, last = toxic.agg(F.count("*"), F.max("turn")).first()
+    reach = F.lit(last if n_toxic == max_positive else float("inf"))
+    shares = F.broadcast(sizes.select("lang", F.least(F.lit(1.0), reach / F.col("n")).alias("share")))
+    prior = known.join(shares, "lang").agg(F.sum(F.col("toxic") * F.col("share")) / F.sum("share")).first()[0]
+    other = (ids.join(shares, "lang", "left").select("doc_id", (pick / F.coalesce("share", F.lit(1.0))).alias("turn"))
+             .orderBy("turn", "doc_id").limit(max_unlabelled))
+    return toxic.select("doc_id", F.lit(True).alias("known")).union(other.select("doc_id", F.lit(False).alias("known"))), prior
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 3000, max_unlabelled: int = 6000) -> ToxicityModel:
     """Learn from a bounded sample of ``doc_id, text``: confirmed toxic rows, and others as unlabelled text.
 
-    Rows are picked by a hash of their id, so reruns learn the same. The class
-    prior is the share of toxic rows among the labelled ones. Features are
-    counted in Spark; the driver only gets the counts and where telling
-    features occur.
+    Rows are picked by a hash of their id, so reruns learn the same; with a
+    column ``lang``, rare languages keep their toxic rows. The class prior is
+    the share of toxic rows among the labelled ones. Features are counted in
+    Spark; the driver only gets the counts and where telling features occur.
     """
-    known = labels.join(docs.select("doc_id"), "doc_id").where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    prior = known.agg(F.avg("toxic")).first()[0]
+    chosen, prior = _sample(docs, labels, max_positive, max_unlabelled)
     if not prior:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), -30.0)
-    pick = F.xxhash64("doc_id")
-    toxic = known.where("toxic = 1").orderBy(pick, "doc_id").limit(max_positive).select("doc_id", F.lit(True).alias("known"))
-    other = docs.select("doc_id").orderBy(pick, "doc_id").limit(max_unlabelled).select("doc_id", F.lit(False).alias("known"))
-    sample = write_table(docs.select("doc_id", "text").join(F.broadcast(toxic.union(other)), "doc_id"), "toxicity-sample")
+    sample = write_table(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
 
     def occurrences(batch: pa.RecordBatch) -> dict[str, object]:
         words = Words(batch.column("text"), lower=True)

@@ -26,6 +26,24 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert {r.toxic: r.rate > 0.8 if r.toxic else r.rate < 0.05 for r in rates} == {0: True, 1: True}
 
 
+def test_toxicity_is_found_in_every_language(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    found = document_toxicity(spark, f"{data_root}/sf0.1").join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    rates = found.where("held_out and toxic = 1").groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()
+    assert len(rates) == 4 and all(r.recall > 0.6 for r in rates), rates
+
+
+def test_rare_language_keeps_its_toxic_rows(spark):
+    # Texts and labels are made up for the test.
+    rows = [(i, f"plain words {i} " + ("grim" if i % 4 == 0 else "kind"), "en") for i in range(2000)]
+    rows += [(i, f"otras palabras {i} " + ("feo" if i % 4 == 0 else "bueno"), "es") for i in range(2000, 2080)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")), 60, 300)
+    scores = score_toxicity(docs, model).groupBy((F.col("doc_id") >= 2000).alias("rare"), (F.col("doc_id") % 4 == 0).alias("toxic"))
+    found = {(r.rare, r.toxic): (r.low, r.high) for r in scores.agg(F.min("score").alias("low"), F.max("score").alias("high")).collect()}
+    assert all(found[rare, True][0] >= 0.3 > found[rare, False][1] for rare in (False, True)), found
+
+
 def test_toxic_rows_go_and_odd_ones_stay(spark, odd_docs, no_docs, scratch):
     toxic = odd_docs.limit(0).union(spark.createDataFrame([(1000 + i, f"vile{i} grim word {i}", None, None, 0, 0, "") for i in range(30)], odd_docs.schema))
     labels = toxic.select("doc_id", F.lit(1).alias("toxic")).union(odd_docs.select("doc_id", F.lit(0)))
