@@ -19,8 +19,8 @@ pairs, and yet no link between components is missed.
 
 Texts with fewer words than the width have one shingle, the whole sequence.
 Null texts and texts without words have none and are linked with nothing.
-Rows that repeat a document are linked like copies. Only ASCII letters are
-lower-cased.
+Rows that repeat a document are linked like copies, and so are rows without
+an id. Only ASCII letters are lower-cased.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calyx.llm.graph import components, merged_components
+from calyx.llm.passages import ROW
 from calyx.llm.words import Words, map_texts, mix, whole_windows, window_hashes
 from calyx.session import write_table
 from calyx.sources.tables import read_table
@@ -75,7 +76,7 @@ def _bits(keys: np.ndarray) -> bytes:
 
 def _summaries(batch: pa.RecordBatch) -> dict[str, object]:
     keys, offsets = _sets(batch.column("text"))
-    return {"doc_id": batch.column("doc_id"), "n_shingles": np.diff(offsets), "node": _node(keys, offsets)}
+    return {"row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_shingles": np.diff(offsets), "node": _node(keys, offsets)}
 
 
 def _band(size: np.ndarray) -> np.ndarray:
@@ -180,13 +181,13 @@ def _pairs_between(groups: DataFrame, roots: DataFrame, sets: DataFrame, nearest
             .applyInArrow(lambda table: _near_pairs(table, nearest), "a long, b long").distinct())
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of each row of ``doc_id, text``.
+def _rooted(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, n_shingles, root`` of each row of ``doc_id, text``.
 
-    Documents link when their shingle sets have a Jaccard similarity of 0.8
-    or more; ``component_id`` is the smallest id that links lead to.
+    ``row`` is the hash of id and text; linked rows have the same ``root``.
     """
-    summary = write_table(map_texts(docs, _summaries, "doc_id long, n_shingles long, node long"), "shingle-sets")
+    docs = docs.select("doc_id", "text", F.expr(ROW).alias("row"))
+    summary = write_table(map_texts(docs, _summaries, "row long, doc_id long, n_shingles long, node long", keep=("row", "doc_id")), "shingle-sets")
     keys = map_texts(docs, _join_keys, "key long, node long", keep=())
     alike = Window.partitionBy("key")
     groups = write_table(keys.withColumns({"hub": F.min("node").over(alike), "last": F.max("node").over(alike)})
@@ -194,7 +195,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     # The sets of nodes that share a key with others, from one document each.
     nodes = groups.select("node").distinct()
-    chosen = summary.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    chosen = summary.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row"))
 
     def full_sets(batch: pa.RecordBatch) -> dict[str, object]:
         found, offsets = _sets(batch.column("text"))
@@ -202,7 +203,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         return {"node": batch.column("node"), "size": np.diff(offsets), "shingles": pa.array([s.tobytes() for s in own], pa.binary()),
                 "bits": pa.array([_bits(s) for s in own], pa.binary())}
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = docs.select("row", "text").join(chosen, "row")
     sets = write_table(map_texts(texts, full_sets, "node long, size long, shingles binary, bits binary", keep=("node",)), "sets")
 
     hubs = groups.where("node <> hub").groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a"))
@@ -210,7 +211,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     for nearest in (True, True, False):
         roots = merged_components(roots, _verified(_pairs_between(groups, roots, sets, nearest), sets))
 
-    rooted = summary.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return summary.join(roots, "node", "left").select("row", "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of each row of ``doc_id, text``.
+
+    Documents link when their shingle sets have a Jaccard similarity of 0.8
+    or more; ``component_id`` is the smallest id that links lead to, or null
+    if no linked row has an id.
+    """
+    rooted = _rooted(docs)
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("least"))
     return rooted.join(least, "root").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -222,6 +233,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each component, with all columns."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each component, with all columns: the one with the smallest id.
+
+    Rows without an id only stand for a component in which no row has one.
+    Of rows with the same id and text any one stays. Null texts and texts
+    without words are copies of nothing, so all of them stay.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row")
+    kept = _rooted(docs).where("n_shingles > 0").groupBy("root").agg(first.alias("row")).select("row")
+    rows = docs.select(F.struct("*").alias("doc"), F.expr(ROW).alias("row"))
+    has_words = F.coalesce(F.col("doc.text").rlike(r"[^ \t-\r]"), F.lit(False))
+    one = rows.where(has_words).join(kept, "row", "left_semi").groupBy("row").agg(F.first("doc").alias("doc")).select("doc")
+    return one.union(rows.where(~has_words).select("doc")).select("doc.*")

@@ -38,6 +38,19 @@ def test_one_document_of_each_group_stays(spark, odd_docs):
     assert ids & set(range(10, 30)) == {10} and {4, 40} <= ids and not {5, 42} & ids
 
 
+def test_rows_without_id_and_repeated_rows_stay_once(spark, odd_docs, odd_rows):
+    near = [f"word{k}" for k in range(100)]
+    more = [(None, " ".join(near), "s", 1), (None, " ".join([*near[:-1], "changed"]), "s", 2), (None, None, "s", 3), (None, None, "s", 4)]
+    docs = odd_docs.select("doc_id", "text", "source", "size").union(spark.createDataFrame(more, "doc_id long, text string, source string, size long"))
+    kept = without_near_duplicates(spark, docs, "")
+    texts = [(r.doc_id, r.text) for r in corpus_without_repeats(spark, kept, "").collect()]
+    repeated, alone = (next(t for i, t, *_ in odd_rows if i == want) for want in (41, None))
+    assert [t for i, t in texts if i == 41] == [repeated]
+    without_id = [t for i, t in texts if i is None]
+    assert without_id.count(alone) == 1 and without_id.count(None) == 2 and len(without_id) == 4
+    assert sum(t in (more[0][1], more[1][1]) for t in without_id) == 1
+
+
 def test_repeated_windows_go(odd_docs, odd_rows, words):
     texts = [words(t) for _, t, *_ in odd_rows]
     seen = Counter(tuple(w[k:k + 35]) for w in texts for k in range(len(w) - 34))
