@@ -33,10 +33,15 @@ def piece_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Lexicon:
-    """Maps pieces to token ids; ``encode`` turns a list of new pieces into lists of ids."""
+    """Maps pieces to token ids; ``encode`` turns a list of new pieces into lists of ids.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
+    ``edges`` gives the begin of each piece, for tokenizers that join characters in other ways.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]],
+                 edges: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_edges) -> None:
         self.encode = encode
+        self.edges = edges
         self._clear()
 
     def _clear(self) -> None:
@@ -56,7 +61,7 @@ class Lexicon:
     def token_ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row and the offset of each text's first; null is empty."""
         data, offsets = text_bytes(column)
-        edges = piece_edges(data, offsets)
+        edges = self.edges(data, offsets)
         if edges.size < 2:
             return np.zeros(0, np.int32), np.zeros(offsets.size, np.int64)
         keys, first, piece = np.unique(span_hashes(data, edges[:-1], edges[1:]), return_index=True, return_inverse=True)
