@@ -55,20 +55,21 @@ class FmIndex:
             after[:-step] = rank[step:] + 1
             rank = np.unique(rank * (int(after.max(initial=0)) + 1) + after, return_inverse=True)[1]
             step *= 2
-        order = np.argsort(rank, kind="stable")
-        self.transform = WaveletMatrix(text[order - 1])
+        self.order = np.argsort(rank, kind="stable")
+        self.transform = WaveletMatrix(text[self.order - 1])
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text))])
 
-    def count(self, patterns: np.ndarray) -> np.ndarray:
-        """Occurrences of each row of ``patterns``, by backward search; a count of 1 may end a search early."""
+    def find(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First place and end of the suffixes (in sorted order, as in ``order``) that begin with each row of ``patterns``.
+
+        By backward search, for patterns that do occur. Where only one suffix
+        is left, the search may end early, at a later suffix of the same occurrence.
+        """
         last = patterns[:, -1]
-        low, high = self.first[last], self.first[last + 1]
-        found, active = high - low, np.arange(last.size)
+        found = np.stack([self.first[last], self.first[last + 1]])
+        active = np.arange(last.size)
         for column in range(patterns.shape[1] - 2, -1, -1):
-            going = found[active] > 1
-            active, low, high = active[going], low[going], high[going]
+            active = active[found[1, active] - found[0, active] > 1]
             symbol = patterns[active, column]
-            low, high = self.transform.rank(symbol, low, high)
-            low, high = self.first[symbol] + low, self.first[symbol] + high
-            found[active] = high - low
-        return found
+            found[:, active] = self.first[symbol] + np.stack(self.transform.rank(symbol, *found[:, active]))
+        return found[0], found[1]

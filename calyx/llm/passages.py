@@ -8,12 +8,14 @@ index holds the groups of its segments as symbols, and a backward search of
 five symbols counts how often a window occurs.
 
 Segments whose anchor occurs once are never looked at again. Equal segments
-are counted before they are indexed. Anchors with very many occurrences are
-split by the hash of the whole window, so no shard outgrows a task.
+are indexed once, and a search counts each hit as often as its segment occurs.
+Anchors with very many occurrences are split by the hash of the whole window,
+so no shard outgrows a task.
 
 Windows are judged on the input, not on what is left. Null texts and texts
 without words have no words. Texts shorter than a window are kept whole.
-Repeated rows are copies of each other, so all their windows go.
+Repeated rows are copies of each other, so all their windows go. Texts of any length are handled
+whole. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calyx.llm.fm_index import FmIndex
@@ -107,8 +109,13 @@ def _search(segments: pa.Table) -> pa.Table:
     text = np.zeros(dense.size + int(shift[-1]) + 1, np.int64)
     text[np.arange(dense.size) + shift] = dense[order]
     window = np.flatnonzero(inside < length[owner] - SPAN)
-    found = FmIndex(text).count(dense[window[:, None] + GROUP * np.arange(GROUPS)]) > 1
-    found |= (segments.column("copies").to_numpy() > 1)[owner[window]]
+    index = FmIndex(text)
+    low, high = index.find(dense[window[:, None] + GROUP * np.arange(GROUPS)])
+    # A suffix counts as often as its segment occurs in the corpus.
+    copies = np.zeros(text.size, np.int64)
+    copies[np.arange(dense.size) + shift] = segments.column("copies").to_numpy()[owner[order]]
+    before = np.append(0, np.cumsum(copies[index.order]))
+    found = before[high] - before[low] > 1
     bits = np.bincount(owner[window], np.where(found, 2.0 ** inside[window], 0), length.size).astype(np.int64)
     return pa.table({"key": segments.column("key"), "content": segments.column("content"), "repeated": bits}).filter(pa.array(bits > 0))
 
@@ -163,9 +170,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``kept`` is the words outside repeated windows, joined by spaces; ``row`` is the hash of id and text.
     """
     docs = docs.select("doc_id", "text", F.expr(ROW).alias("row"))
-    same = Window.partitionBy("anchor")
-    anchors = (map_texts(docs, _anchors, "row long, anchor long", keep=("row",)).withColumn("n", F.count("*").over(same)).where("n > 1")
-               .groupBy("row").agg(F.collect_set(F.when(F.col("n") <= HOT, F.col("anchor"))).alias("anchors"),
+    every = map_texts(docs, _anchors, "row long, anchor long", keep=("row",))
+    # Joined rather than counted in a window, so that the rows of a frequent anchor need not meet in one task.
+    common = write_table(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "common-anchors")
+    anchors = (every.join(common, "anchor").groupBy("row").agg(F.collect_set(F.when(F.col("n") <= HOT, F.col("anchor"))).alias("anchors"),
                                    F.collect_set(F.when(F.col("n") > HOT, F.col("anchor"))).alias("hot")))
     segments = write_table(
         map_texts(docs.join(anchors, "row"), _repeated_segments, "row long, place long, key long, symbols binary",

@@ -20,7 +20,8 @@ pairs, and yet no link between components is missed.
 Texts with fewer words than the width have one shingle, the whole sequence.
 Null texts and texts without words have none and are linked with nothing.
 Rows that repeat a document are linked like copies, and so are rows without
-an id. Only ASCII letters are lower-cased.
+an id. Only ASCII letters are lower-cased. Texts of any length are compared
+whole. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calyx.llm.graph import components, merged_components
@@ -43,6 +44,8 @@ SMALL = 64
 #: Pieces that are keys at least, as equal pieces may hold no shingle.
 LEAST_KEYS = 48
 BLOCK = 2048
+#: Numbers of 64 bits in the sketch that sorts out most pairs before the full one is read.
+COARSE = 16
 
 
 def _sets(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +71,8 @@ def _node(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _bits(keys: np.ndarray) -> bytes:
-    """Parity of the shingles in each of at least twice as many bits as there are shingles."""
-    size = 1 << max(6, int(2 * keys.size - 1).bit_length())
+    """Parity of the shingles in each of at least eight times as many bits as there are shingles."""
+    size = 1 << max(6, int(8 * keys.size - 1).bit_length())
     odd = np.bincount((keys & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -132,7 +135,11 @@ def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
+    """The pairs ``a, b`` whose sets are similar enough.
+
+    The pairs are written first, so that Spark knows when they are few and leaves the sets where they are.
+    """
+    pairs = write_table(pairs, "pairs")
     a, b = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     return write_table(pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b")
                        .mapInArrow(_linked_pairs, "a long, b long"), "links")
@@ -147,6 +154,7 @@ def _near_pairs(table: pa.Table, nearest: bool) -> pa.Table:
     sketches = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("bits").combine_chunks()]
     width = min(map(len, sketches))
     bits = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
+    coarse = np.bitwise_xor.reduce(bits.reshape(node.size, -1, min(width, COARSE)), axis=1)
     roots, kind, count = np.unique(root, return_inverse=True, return_counts=True)
     main = kind == np.argmax(count)
     crossing = part.min() != part.max()
@@ -154,9 +162,10 @@ def _near_pairs(table: pa.Table, nearest: bool) -> pa.Table:
     for i in np.flatnonzero(~main):
         near = (kind != kind[i]) & (main | (np.arange(node.size) > i)) & (5 * np.minimum(size, size[i]) >= 4 * np.maximum(size, size[i]))
         j = np.flatnonzero(near & (part != part[i]) if crossing else near)
-        apart = np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        near = 9 * apart <= size[j] + size[i]
-        j, apart = j[near], apart[near]
+        for sketch in (coarse, bits):
+            apart = np.bitwise_count(sketch[j] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+            near = 9 * apart <= size[j] + size[i]
+            j, apart = j[near], apart[near]
         if nearest and j.size:
             j = j[[np.argmin(apart)]]
         found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
@@ -189,9 +198,9 @@ def _rooted(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.expr(ROW).alias("row"))
     summary = write_table(map_texts(docs, _summaries, "row long, doc_id long, n_shingles long, node long", keep=("row", "doc_id")), "shingle-sets")
     keys = map_texts(docs, _join_keys, "key long, node long", keep=())
-    alike = Window.partitionBy("key")
-    groups = write_table(keys.withColumns({"hub": F.min("node").over(alike), "last": F.max("node").over(alike)})
-                         .where("hub <> last").select("key", "hub", "node").distinct(), "common-keys")
+    # Joined rather than ranked in a window, so that the nodes of a frequent key need not meet in one task.
+    common = write_table(keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").drop("last"), "hubs")
+    groups = write_table(keys.join(common, "key").select("key", "hub", "node").distinct(), "common-keys")
 
     # The sets of nodes that share a key with others, from one document each.
     nodes = groups.select("node").distinct()
