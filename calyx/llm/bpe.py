@@ -29,9 +29,9 @@ from calyx.llm.lexicon import Lexicon
 from calyx.llm.words import map_texts
 from calyx.sources.tables import read_table
 
-MAX_PAIRS = 1_000_000
+MAX_PAIRS = 250_000
 #: Text bytes encoded at once: the more new words meet, the more prefixes they share.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 PRINTABLE = re.compile(r"[\t-\r -~]*").fullmatch
 
 

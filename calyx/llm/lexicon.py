@@ -16,7 +16,7 @@ import pyarrow as pa
 from calyx.llm.words import SPACE, span_hashes, text_bytes
 
 #: Pieces kept per process; beyond it the table starts anew. Results don't depend on it.
-MAX_PIECES = 1_500_000
+MAX_PIECES = 500_000
 
 
 def piece_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
