@@ -12,7 +12,7 @@ get one repetition more are read off. A source with most of the rows is thus
 summed in parts like any other.
 
 A null source is a source of its own. Null and empty texts have size 0 and
-take nothing. Repeated rows fall into the same slot and are treated alike. An
+take nothing. Texts of any length count whole. Repeated rows fall into the same slot and are treated alike. An
 empty table gives an empty mix.
 """
 
@@ -79,6 +79,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, max_epochs: f
         plan = (plan.withColumn("left", left).withColumn("fits", fits)
                 .withColumn("sum", F.sum(F.when(F.col("fits"), F.col("slot_size")).otherwise(0)).over(order))
                 .withColumn("more", F.col("more") | (F.col("fits") & (F.col("sum") <= F.col("left")))))
+    # What is still missing may be less than a slot that is left would bring too much.
+    left = F.col("need") - F.sum(F.when(F.col("more"), F.col("slot_size")).otherwise(0)).over(own)
+    larger = ~F.col("more") & (F.col("slot_size") > F.col("left"))
+    last = F.min(F.when(F.col("larger"), F.struct("slot_size", "at"))).over(own)
+    closer = F.col("last.slot_size") - F.col("left") < F.col("left")
+    plan = (plan.withColumn("left", left).withColumn("larger", larger).withColumn("last", last)
+            .withColumn("more", F.col("more") | F.coalesce(closer & (F.col("at") == F.col("last.at")), F.lit(False))))
     plan = plan.select("named", "at", "source_size", "target", (F.col("whole") + F.col("more").cast("long")).alias("copies"))
     return sized.join(plan, F.col("source").eqNullSafe(F.col("named")) & (F.col("slot") == F.col("at"))).drop("named", "at", "slot")
 

@@ -3,7 +3,7 @@
 import hashlib
 from collections import Counter, defaultdict
 
-from calyx.llm.mixing import cycling_weights, mix_sources, mixed_corpus, word_count
+from calyx.llm.mixing import cycling_weights, mix_sources, mixed_corpus, mixed_documents, word_count
 from calyx.llm.passages import corpus_without_repeats, remove_repeated_passages
 from calyx.llm.quality import learn_rules, rules_verdict, text_statistics
 from calyx.llm.similar import similar_documents, without_near_duplicates
@@ -69,6 +69,21 @@ def test_texts_without_repeats_stay_as_they_are(spark, odd_docs, odd_rows):
     assert all(texts[i] == t for i, t, *_ in odd_rows if i in (1, 2, 3, 4, 6, 8))
 
 
+def test_small_sources_come_near_their_targets(spark, scratch):
+    sizes = {"a": [700, 20, 30, 3300], "b": [5000, 4000], "c": [1] * 50, None: [900, 900]}
+    rows = [(i, source, "w " * n) for i, (source, n) in enumerate((s, n) for s, ns in sizes.items() for n in ns)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = mixed_documents(spark, scratch).collect()
+    assert {r.doc_id: r["size"] for r in got} == {i: len(t) // 2 for i, _, t in rows} and len(got) == len(rows)
+    for source, ns in sizes.items():
+        own = [r for r in got if r.source == source]
+        assert {r.source_size for r in own} == {sum(ns)}
+        assert all(r.taken % r["size"] == 0 and r.taken <= 3 * r["size"] for r in own)
+        taken, target = sum(r.taken for r in own), own[0].target
+        least = [int(target // sum(ns)) * sum(ns) + k * n for k in (0, 1) for n in ns]  # one document more, or none
+        assert abs(taken - target) <= min(abs(x - target) for x in least) + 1e-6
+
+
 def test_mix_meets_capped_targets(odd_docs, odd_rows, words):
     rows = mix_sources(odd_docs.select("doc_id", "source", "text"), cycling_weights(odd_docs), word_count(F.col("text"))).collect()
     assert len(rows) == len(odd_rows)
