@@ -38,20 +38,21 @@ def valid_base(spark: SparkSession, data_dir: str, cols=("reading_id", "label"))
 
 
 def given_centres_fit(spark: SparkSession, data_dir: str, model_id: int = START_MODEL,
-                      cols=("reading_id", "label")):
+                      cols=("reading_id", "label"), with_scaler: bool = False):
     """Scale valid current readings and run Lloyd steps from a saved model.
 
-    Returns ``(scaled rows, KMeansResult)``; centres are in scaled space.
+    Returns ``(scaled rows, KMeansResult)``, and the scaler in between if asked for; centres are in scaled space.
     """
     base = valid_base(spark, data_dir, cols)
     scaler = range_unit_fit(base, FEATURES)
     scaled = scaler.transform(base)
     start = {k: scaler.scale_point(p)
              for k, p in centres_of_model(common.centre_sets(spark, data_dir), model_id, FEATURES).items()}
-    return scaled, lloyd(scaled, FEATURES, start)
+    fit = lloyd(scaled, FEATURES, start)
+    return (scaled, scaler, fit) if with_scaler else (scaled, fit)
 
 
-def _centres_frame(spark: SparkSession, centres: dict) -> DataFrame:
+def centres_frame(spark: SparkSession, centres: dict) -> DataFrame:
     rows = [(int(k), *[float(v) for v in p]) for k, p in sorted(centres.items())]
     return spark.createDataFrame(rows, "cluster int, " + ", ".join(f"{c} double" for c in FEATURES))
 
@@ -79,7 +80,7 @@ def lloyd_centres_given_start(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled, fit = given_centres_fit(spark, data_dir)
     sizes = assign(scaled, FEATURES, fit.centres, "cluster", "sq_distance").groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"), F.avg("sq_distance").alias("mean_sq_distance"))
-    return _centres_frame(spark, fit.centres).join(sizes, "cluster", "left").select(
+    return centres_frame(spark, fit.centres).join(sizes, "cluster", "left").select(
         "cluster", *FEATURES, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean_sq_distance")
 
 
@@ -89,7 +90,7 @@ def kmeans_raw_units_given_start(spark: SparkSession, data_dir: str) -> DataFram
     start = centres_of_model(common.centre_sets(spark, data_dir), FIVE_CENTRE_MODEL, FEATURES)
     fit = lloyd(base, FEATURES, start)
     sizes = assign(base, FEATURES, fit.centres).groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    return _centres_frame(spark, fit.centres).join(sizes, "cluster", "left").select(
+    return centres_frame(spark, fit.centres).join(sizes, "cluster", "left").select(
         "cluster", *FEATURES, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
@@ -109,7 +110,7 @@ def cluster_workflow_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = range_unit_fit(base, FEATURES).transform(base)
     centres = model_centres(seeded_kmeans(scaled, FEATURES, k=3, seed=SEED))
     sizes = assign(scaled, FEATURES, centres).groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    return _centres_frame(spark, centres).join(sizes, "cluster", "left").select(
+    return centres_frame(spark, centres).join(sizes, "cluster", "left").select(
         "cluster", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), *FEATURES)
 
 

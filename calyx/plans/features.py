@@ -151,6 +151,33 @@ def instrument_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _zscore_drift(spark, data_dir, ["instrument"])
 
 
+def site_drift_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and season: the mean z-score of each feature within the curated taxon.
+
+    Seasonal growth shifts all sites alike, a site's own conditions shift it
+    in every season. Seasons are calendar quarters from December on, named by
+    their months. Readings without a curated taxon are left out; a mean skips
+    null z-scores. Readings are summed per site, season and taxon before they
+    meet the taxon's level.
+    """
+    month = F.month("measured_at")
+    season = F.when(month.isin(12, 1, 2), "DJF").when(month < 6, "MAM").when(month < 9, "JJA").otherwise("SON")
+    v = write_table(with_specimen_taxon(
+        common.valid(spark, data_dir).select("site_id", "specimen_id", season.alias("season"), *FEATURES),
+        common.specimens(spark, data_dir)).where("taxon_code is not null").drop("specimen_id"), "readings-with-taxon")
+    stats = v.groupBy("taxon_code").agg(*[F.avg(c).alias(f"_m_{c}") for c in FEATURES],
+                                        *[F.stddev_samp(c).alias(f"_s_{c}") for c in FEATURES])
+    grouped = v.groupBy("site_id", "season", "taxon_code").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_a_{c}") for c in FEATURES])
+    scored = _group_stats_join(grouped, stats, "taxon_code")
+
+    def mean_z(c: str):
+        known = F.when(F.col(f"_s_{c}") > 0, F.col("_n"))
+        return (F.sum(known * (F.col(f"_a_{c}") - F.col(f"_m_{c}")) / F.col(f"_s_{c}")) / F.sum(known)).alias(c)
+
+    return scored.groupBy("site_id", "season").agg(F.sum("_n").alias("n"), *[mean_z(c) for c in FEATURES])
+
+
 def specimen_outlier_readings(spark: SparkSession, data_dir: str, k: float = 5.0,
                               min_readings: int = 5) -> DataFrame:
     """Readings far from the other readings of their own specimen.

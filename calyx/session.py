@@ -59,14 +59,18 @@ def fresh_path(spark: SparkSession, kind: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, name: str, sort_by: list[str] | None = None,
-                partition_by: list[str] | None = None) -> DataFrame:
+                partition_by: list[str] | None = None, folder: str | None = None) -> DataFrame:
     """Write ``df`` as parquet under the shared folder and read it back.
 
+    The table gets a new path of its own, or ``<folder>/<name>``, so that the
+    tables of one result (in a folder from :func:`fresh_path`) lie together
+    under their names.
+
     The returned DataFrame has no lineage beyond the written files, so a
     lost executor never forces the upstream shuffles to run again.
     """
     spark = df.sparkSession
-    path = fresh_path(spark, "tables", name)
+    path = f"{folder}/{name}" if folder else fresh_path(spark, "tables", name)
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     writer = out.write.mode("errorifexists")
     if partition_by:

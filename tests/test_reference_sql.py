@@ -6,11 +6,11 @@ import duckdb
 import pytest
 
 from calyx.compare import diff_rows
-from calyx.plans import clusters, features, labels, profiles, readings, streams, timeline, uploads
+from calyx.plans import clusters, exports, features, labels, models, profiles, readings, repairs, streams, timeline, uploads
 from calyx.plans.sql import reference_sql, reference_sql_names
 
 TABLES = ["specimen_readings", "reading_lines", "specimens", "taxa", "field_sites", "centre_sets", "embeddings"]
-MODULES = [readings, labels, profiles, features, timeline, uploads, clusters, streams]
+MODULES = [readings, labels, profiles, features, timeline, uploads, clusters, streams, exports, models, repairs]
 # Jobs whose function name differs from the job name.
 RENAMED = {"current_readings": readings.current_readings_table,
            "silhouette_per_cluster": clusters.silhouette_per_cluster_job}
