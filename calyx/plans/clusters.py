@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calyx.functions.distance import array_sq_distance, nearest_centre
+from calyx.functions.distance import array_sq_distance, nearest_centre, sq_distance
 from calyx.functions.features import FEATURES
 from calyx.functions.labels import label_code_map, with_taxon_code
 from calyx.operators.bounded import collect_bounded
@@ -14,6 +14,7 @@ from calyx.operators.clustering import (
     all_models, assign, centres_of_model, feature_vectors, lloyd, model_centres, seeded_kmeans)
 from calyx.operators.evaluation import (
     adjusted_rand, cluster_stats, contingency, purity, silhouette, silhouette_per_cluster, with_silhouette)
+from calyx.operators.many_groups import group_means, silhouette_of_groups, with_nearest_group
 from calyx.operators.readings import with_specimen_taxon
 from calyx.operators.scaling import range_unit_fit
 from calyx.plans import common
@@ -223,7 +224,7 @@ def silhouette_by_taxon(spark: SparkSession, data_dir: str) -> DataFrame:
                             common.specimens(spark, data_dir)).drop("specimen_id"),
         "valid_with_taxon")
     scaled = range_unit_fit(base, FEATURES).transform(base)
-    return silhouette(scaled.where(F.col("taxon_code").isNotNull()), FEATURES, "taxon_code")
+    return silhouette_of_groups(scaled, FEATURES, "taxon_code")
 
 
 def taxon_centroid_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,15 +234,9 @@ def taxon_centroid_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
                             common.specimens(spark, data_dir)).drop("specimen_id"),
         "valid_with_taxon")
     scaled = range_unit_fit(base, FEATURES).transform(base)
-    rows = collect_bounded(scaled.where(F.col("taxon_code").isNotNull()).groupBy("taxon_code")
-                           .agg(*[F.avg(c).alias(c) for c in FEATURES]), 100_000, "taxon centroids")
-    codes = sorted(r["taxon_code"] for r in rows)
-    by_code = {r["taxon_code"]: [r[c] for c in FEATURES] for r in rows}
-    centres = {i: by_code[code] for i, code in enumerate(codes)}
-    out = assign(scaled, FEATURES, centres, "_idx")
-    names = F.array(*[F.lit(c) for c in codes])
-    return out.select("reading_id", "taxon_code",
-                      F.element_at(names, F.col("_idx") + 1).alias("predicted"))
+    means = group_means(scaled, FEATURES, "taxon_code")
+    return with_nearest_group(scaled, lambda point: sq_distance(FEATURES, point), means, "predicted").select(
+        "reading_id", "taxon_code", "predicted")
 
 
 def cluster_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,18 +263,12 @@ def embedding_label_centroid_crosstab(spark: SparkSession, data_dir: str) -> Dat
         return spark.createDataFrame([], "label int, assigned int, n bigint")
     usable = emb.where(F.col("label").isNotNull() & F.col("v").isNotNull() & (F.size("v") == dim)
                        & F.forall("v", lambda x: x.isNotNull()))
-    means = collect_bounded(
-        usable.select("label", F.posexplode("v").alias("pos", "x")).groupBy("label", "pos")
-        .agg(F.avg("x").alias("m")), 1_000_000, "label centroids")
-    centroids: dict[int, list[float]] = {}
-    for r in means:
-        centroids.setdefault(r["label"], [0.0] * dim)[r["pos"]] = r["m"]
-    labels = sorted(centroids)
-    near = [F.struct(array_sq_distance(F.col("v"), centroids[lab]).alias("d"),
-                     F.lit(lab).cast("int").alias("assigned")) for lab in labels]
-    best = near[0] if len(near) == 1 else F.least(*near)
-    return contingency(usable.select("label", best.getField("assigned").alias("assigned")),
-                       "label", "assigned")
+    places = F.array_sort(F.collect_list(F.struct("pos", "m")))  # one entry a dimension
+    means = write_table(
+        usable.select(F.col("label").alias("key"), F.posexplode("v").alias("pos", "x")).groupBy("key", "pos")
+        .agg(F.avg("x").alias("m")).groupBy("key").agg(F.transform(places, lambda x: x["m"]).alias("point")), "label-means")
+    near = with_nearest_group(usable, lambda point: array_sq_distance(F.col("v"), point), means, "assigned")
+    return contingency(near, "label", "assigned")
 
 
 def model_taxon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
