@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from calyx.functions.features import FEATURES, all_ok, is_ok_value, stack_rows
 from calyx.operators.readings import current_readings, quarantine_reason
 from calyx.plans import common
-from calyx.session import write_table
+from calyx.session import fresh_path, write_table
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
@@ -22,16 +22,16 @@ def current_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split current readings into a clean table and a quarantine with the reason.
 
-    One pass and one write: the checked rows are written partitioned by
-    ``status`` (``clean`` or ``quarantine``), so ``<table>/status=clean`` is
-    the clean table. The quarantine (reading_id, revision, reason, n_bad) is
-    returned.
+    Both tables lie in one folder: ``clean`` has the columns of the
+    deliveries, ``quarantine`` those and ``reason`` and ``n_bad``. The
+    quarantine (reading_id, revision, reason, n_bad) is returned.
     """
     reason, n_bad = quarantine_reason(FEATURES)
-    checked = common.current(spark, data_dir).withColumn("reason", reason).withColumn("n_bad", n_bad) \
-        .withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    table = write_table(checked, "checked_readings", partition_by=["status"])
-    return table.where(F.col("status") == "quarantine").select("reading_id", "revision", "reason", "n_bad")
+    folder = fresh_path(spark, "results", "checked-readings")
+    current = write_table(common.current(spark, data_dir), "current-readings")
+    write_table(current.where(all_ok(FEATURES)), "clean", folder=folder)
+    failed = current.where(~all_ok(FEATURES)).withColumns({"reason": reason, "n_bad": n_bad})
+    return write_table(failed, "quarantine", folder=folder).select("reading_id", "revision", "reason", "n_bad")
 
 
 def reading_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
