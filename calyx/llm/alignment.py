@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -144,13 +145,14 @@ def _worker_tokenizers(definition: str, model: bytes) -> tuple[tuple[Lexicon, To
     return byte_level_tokenizer(definition), piece_tokenizer(model)
 
 
-def aligned_texts(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
+def aligned_texts(docs: DataFrame, definition: str, model: bytes, checksum: bool = False) -> DataFrame:
     """``doc_id, n_a, n_b, groups, links`` of each row of ``doc_id, text``.
 
     A is the byte-level tokenizer of ``definition``, B the sentencepiece one
     of ``model``. ``groups`` lists the ids between cuts, as in
-    ``a1,a2|b1;a3|b2,b3``; ``links`` has the ids of the two tokens that end
-    at each cut.
+    ``a1,a2|b1;a3|b2,b3``, or with ``checksum`` the SHA-256 of that text, which
+    is much shorter (both are empty without tokens). ``links`` has the ids of
+    the two tokens that end at each cut.
     """
     shared = docs.sparkSession.sparkContext.broadcast((definition, model))
 
@@ -180,8 +182,10 @@ def aligned_texts(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
         (a_ids, a_first, a_ends), (b_ids, b_first, b_ends) = made
         a_cut, b_cut = common_ends(a_ends, b_ends, a_first)
         links = pa.StructArray.from_arrays([pa.array(a_ids[a_cut]), pa.array(b_ids[b_cut])], names=["a", "b"])
-        return {"doc_id": batch.column("doc_id"), "n_a": np.diff(a_first), "n_b": np.diff(b_first),
-                "groups": _group_texts(a_ids, b_ids, a_cut, b_cut, a_first, b_first),
+        groups = _group_texts(a_ids, b_ids, a_cut, b_cut, a_first, b_first)
+        if checksum:
+            groups = pa.array([sha256(g).hexdigest() if g else "" for g in groups.cast(pa.binary()).to_pylist()], pa.string())
+        return {"doc_id": batch.column("doc_id"), "n_a": np.diff(a_first), "n_b": np.diff(b_first), "groups": groups,
                 "links": pa.ListArray.from_arrays(pa.array(np.searchsorted(a_cut, a_first).astype(np.int32)), links)}
 
     return map_texts(docs, run, ALIGNED)
@@ -231,9 +235,8 @@ def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    aligned = aligned_texts(read_table(spark, data_dir, "documents"), read_definition(folder, "byte_bpe_50k.json"), model)
-    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    kept = write_table(aligned.select("doc_id", "n_a", "n_b", checksum.alias("groups_sha256"), "links"), "token-links")
+    docs = read_table(spark, data_dir, "documents")
+    kept = write_table(aligned_texts(docs, read_definition(folder, "byte_bpe_50k.json"), model, checksum=True), "token-links")
     n_links = F.size("links").cast("long")
     return with_link_scores(kept, link_counts(kept)).select(
-        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "groups_sha256")
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

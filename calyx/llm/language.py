@@ -111,8 +111,14 @@ class LanguageModel:
         return [self.languages[b] if ok else "und" for b, ok in zip(best, letter)], np.where(letter, score, 0.0)
 
 
-def fit_language_model(docs: DataFrame, max_per_language: int = 400) -> LanguageModel:
-    """Learn from ``doc_id, text, lang``; at most ``max_per_language`` rows each, picked by a hash of the id."""
+def fit_language_model(docs: DataFrame, max_per_language: int = 400, max_rows: int = 4000) -> LanguageModel:
+    """Learn from ``doc_id, text, lang``, from rows picked by a hash of the id.
+
+    Each language gives at most ``max_per_language`` rows, and fewer where all together would
+    give more than ``max_rows``: so many are held and compared at once.
+    """
+    languages = docs.where("lang is not null").select("lang").distinct().count()
+    max_per_language = max(1, min(max_per_language, max_rows // max(languages, 1)))
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = (docs.where("lang is not null").select("doc_id", "lang").withColumn("n", F.row_number().over(pick))
            .where(F.col("n") <= max_per_language).select("doc_id", "lang").distinct())

@@ -189,10 +189,11 @@ def rules_verdict(rules: list[tuple[Condition, ...]]) -> Column:
 
 
 def learn_from_labels(stats: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> list[tuple[Condition, ...]]:
-    """Rules from at most ``max_rows`` labelled rows, chosen by a hash of their id."""
+    """Rules from all labelled rows, or from about ``max_rows`` of them if there are more, drawn by a hash of their id."""
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = (stats.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS).limit(max_rows)
-            .select(*COUNTS, "quality").toPandas())
+    share = min(1.0, max_rows / max(known.count(), 1))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    rows = stats.join(known.where(drawn), "doc_id").select(*COUNTS, "quality").toPandas().sort_values([*COUNTS, "quality"])
     return learn_rules({c: rows[c].to_numpy() for c in COUNTS}, rows["quality"].to_numpy() == 0)
 
 
