@@ -217,8 +217,12 @@ def _rooted(docs: DataFrame) -> DataFrame:
 
     hubs = groups.where("node <> hub").groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a"))
     roots = components(_verified(hubs.select("a", "b"), sets))
+    moved = True
     for nearest in (True, True, False):
-        roots = merged_components(roots, _verified(_pairs_between(groups, roots, sets, nearest), sets))
+        if moved or not nearest:  # else the likeliest partners are those of the pass before
+            links = _verified(_pairs_between(groups, roots, sets, nearest), sets)
+            moved = not links.isEmpty()
+            roots = merged_components(roots, links) if moved else roots
 
     return summary.join(roots, "node", "left").select("row", "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
 
