@@ -37,6 +37,8 @@ from calyx.sources.tables import read_table
 
 #: Tokens of A after which a document gets another pair of pointers.
 STRIDE = 256
+#: Documents whose links are looked up at once.
+SCORED_ROWS = 500
 ALIGNED = "doc_id long, n_a long, n_b long, groups string, links array<struct<a: int, b: int>>"
 
 
@@ -217,7 +219,7 @@ def with_link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches):
         keys, n, is_best = shared.value
-        for batch in batches:
+        for batch in (whole.slice(i, SCORED_ROWS) for whole in batches for i in range(0, whole.num_rows, SCORED_ROWS)):
             lists = batch.column("links")
             flat = lists.flatten()
             first = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
