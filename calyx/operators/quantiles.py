@@ -28,7 +28,7 @@ BANDS_PER_E = 64
 BAND_SHIFT = 50_000
 
 
-def _band(value: str) -> Column:
+def value_band(value: str) -> Column:
     """A number that never falls as the value grows; zero is a band of its own."""
     size = F.floor(F.least(F.log(F.abs(value)) * BANDS_PER_E, F.lit(float(BAND_SHIFT)))) + BAND_SHIFT
     return F.when(F.col(value) > 0, size).when(F.col(value) < 0, -size).otherwise(F.lit(0))
@@ -48,7 +48,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     keys = [*by, "feature"]
     counted = (df.select(*by, *cols).unpivot(list(by), list(cols), "feature", "value")
                .where(F.col("value").isNotNull() & ~F.isnan("value"))
-               .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_copies")).withColumn("_band", _band("value")))
+               .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_copies")).withColumn("_band", value_band("value")))
 
     group = Window.partitionBy(*keys)
     so_far = Window.unboundedPreceding, Window.currentRow

@@ -11,10 +11,12 @@ from calyx.operators.bounded import collect_bounded
 from calyx.operators.clustering import assign, model_centres, seeded_kmeans
 from calyx.operators.evaluation import contingency, silhouette
 from calyx.operators.readings import with_specimen_taxon
+from calyx.operators.repeatable_kmeans import exact_range_unit_fit, repeatable_fits, tightest, weighted_points
 from calyx.operators.saved_models import ClusterModel
 from calyx.operators.scaling import range_unit_fit, standard_fit
 from calyx.plans import common
 from calyx.plans.clusters import SEED, centres_frame, given_centres_fit, valid_base
+from calyx.plans.repairs import repaired_tables
 from calyx.session import fresh_path, write_table
 from calyx.sources.uploads import usable_rows
 
@@ -49,6 +51,29 @@ def seeded_cluster_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeded_cluster_reports(spark, data_dir)["predictions"]
 
 
+def repeatable_cluster_tables(spark: SparkSession, data_dir: str, k: int = 3, seeds: range = range(SEED, SEED + 10)) -> dict[str, DataFrame]:
+    """The tightest of several seeded fits on repaired readings, the same at every rerun.
+
+    Tables in one folder: ``fits`` (seed and its total squared distance),
+    ``centres`` of the kept fit in scaled space, and ``readings`` with their cluster.
+    """
+    folder = fresh_path(spark, "results", "repeatable-clusters")
+    rows = repaired_tables(spark, data_dir)["readings"].select("reading_id", "label", *FEATURES)
+    points = write_table(weighted_points(rows, FEATURES), "distinct-points")
+    scaler = exact_range_unit_fit(points, FEATURES)
+    fits = repeatable_fits(scaler.transform(points), FEATURES, k, seeds)
+    centres = tightest(fits).centres if fits else {}
+    found = ClusterModel(scaler, centres).score(rows) if fits else rows.withColumn("cluster", F.lit(None).cast("int"))
+    tables = {"fits": spark.createDataFrame([(fit.seed, fit.total) for fit in fits], "seed int, total double"),
+              "centres": centres_frame(spark, centres), "readings": found.select("reading_id", "label", "cluster")}
+    return {name: write_table(df, name, folder=folder) for name, df in tables.items()}
+
+
+def repeatable_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repaired reading with its cluster in the tightest of ten seeded fits."""
+    return repeatable_cluster_tables(spark, data_dir)["readings"]
+
+
 def save_reading_clusters(spark: SparkSession, data_dir: str) -> str:
     """Fit the clustering from saved starting centres on stored readings, save it, and return its folder."""
     _, scaler, fit = given_centres_fit(spark, data_dir, with_scaler=True)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from calyx.functions.features import FEATURES
+from calyx.functions.features import FEATURES, valid_rows
+from calyx.operators.profiling import describe
 from calyx.operators.readings import with_specimen_taxon
 from calyx.operators.sequence import with_previous
+from calyx.operators.stored_quantiles import summarise, summary_quantiles
 from calyx.plans import common
+from calyx.session import write_table
 
 
 def rolling_site_means(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -65,3 +68,48 @@ def reading_gap_per_specimen(spark: SparkSession, data_dir: str) -> DataFrame:
     prev = with_previous(cur, "specimen_id", ["measured_at", "reading_id"], ["reading_id", "measured_at"])
     gap = F.timestamp_diff("MICROSECOND", F.col("prev_measured_at"), F.col("measured_at")) / F.lit(3_600_000_000.0)
     return prev.select("reading_id", "specimen_id", "prev_reading_id", gap.alias("gap_hours"))
+
+
+def profile_as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and feature: the profile of the valid current readings as the store held them when the month ended.
+
+    A record is current from the month it was loaded until a higher revision
+    arrives. Records are profiled once per such span of months; a month's
+    profile then merges the spans that cover it, of which there are at most
+    as many as pairs of months.
+    """
+    rows = common.readings(spark, data_dir).select("reading_id", "revision", F.trunc(F.to_date("loaded_at"), "month").alias("since"), *FEATURES)
+    records = rows.groupBy("reading_id", "revision").agg(F.min("since").alias("since"), *[F.first(c).alias(c) for c in FEATURES])
+    higher = Window.partitionBy("reading_id").orderBy(F.desc("revision")).rowsBetween(Window.unboundedPreceding, -1)
+    held = records.withColumn("until", F.min("since").over(higher)).where("until is null or until > since")
+    spans = write_table(describe(valid_rows(held), FEATURES, by=["since", "until"]), "month-spans")
+
+    months = write_table(rows.select(F.col("since").alias("month")).distinct(), "load-months")
+    last = months.agg(F.max("month")).first()[0]
+    end = F.coalesce(F.add_months("until", -1), F.lit(last).cast("date"))
+    covered = spans.withColumn("month", F.explode(F.sequence("since", end, F.expr("interval 1 month"))))
+    whole = Window.partitionBy("month", "feature")
+    centred = covered.withColumn("_mean", F.sum(F.col("n") * F.col("mean")).over(whole) / F.sum("n").over(whole))
+    squares = F.sum(F.coalesce(F.col("stddev") * F.col("stddev") * (F.col("n") - 1), F.lit(0.0)) + F.col("n") * (F.col("mean") - F.col("_mean")) ** 2)
+    n = F.sum("n")
+    merged = centred.groupBy("month", "feature").agg(n.alias("n"), F.max("_mean").alias("mean"), F.when(n > 1, F.sqrt(F.try_divide(squares, n - 1))).alias("stddev"),
+                                                     F.min("min").alias("min"), F.max("max").alias("max"))
+    asked = months.select("month", F.explode(F.array(*map(F.lit, FEATURES))).alias("feature"))
+    return asked.join(merged, ["month", "feature"], "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+
+
+def load_day_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table with one small summary of each feature per load day and site, over valid records of any revision.
+
+    Copies of a record share their load day, so a new day's summaries can be
+    appended without touching earlier ones.
+    """
+    records = valid_rows(common.readings(spark, data_dir)).select("reading_id", "revision", "loaded_at", "site_id", *FEATURES)
+    return write_table(summarise(records.dropDuplicates(["reading_id", "revision"]), [F.to_date("loaded_at").alias("load_date"), "site_id"], FEATURES),
+                       "load-day-summaries")
+
+
+def quantiles_from_stored_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of each feature per quarter and site, worked out from the stored summaries alone."""
+    quarter = F.trunc("load_date", "quarter").alias("quarter")
+    return summary_quantiles(load_day_summaries(spark, data_dir), [quarter, "site_id"], (0.25, 0.5, 0.75))

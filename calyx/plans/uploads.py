@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calyx.functions.features import FEATURES, stack_rows
+from calyx.functions.features import FEATURES, stack_rows, to_long
+from calyx.functions.labels import label_code_map, with_taxon_code
+from calyx.operators.distributions import greatest_share_gaps
+from calyx.operators.readings import quarantine_reason
 from calyx.operators.scaling import range_unit_fit
 from calyx.plans import common
-from calyx.session import write_table
-from calyx.sources.uploads import bad_row, header_text, parse_lines, typed_lines, usable_rows
+from calyx.session import fresh_path, write_table
+from calyx.sources.uploads import bad_row, header_text, parse_lines, recover_number, typed_lines, usable_rows
 
 
 def upload_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,32 @@ def upload_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed upload rows per label as written (null is one group)."""
     return parse_lines(common.upload_lines(spark, data_dir)).groupBy("label") \
         .agg(F.count(F.lit(1)).alias("n"))
+
+
+def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload lines as clean readings with known taxa, and unusable ones set aside with the reason.
+
+    Numbers with a decimal comma or a unit are recovered. Two tables in one
+    folder: ``clean`` has the usable lines, ``quarantine`` the others with
+    their original text and ``reason``. Both are returned as one; an unknown
+    label makes no line unusable.
+    """
+    rows = typed_lines(common.upload_lines(spark, data_dir), ("line_id", "file_id", "line"), recover_number).where("_data")
+    codes = label_code_map(rows, common.taxa(spark, data_dir))
+    told = ["line_id", "file_id", *FEATURES, "taxon_code"]
+    judged = with_taxon_code(rows, codes).select(*told, "line", quarantine_reason(FEATURES)[0].alias("reason"))
+    folder = fresh_path(spark, "results", "upload-intake")
+    clean = write_table(judged.where("reason is null").select(*told), "clean", folder=folder)
+    unusable = write_table(judged.where("reason is not null"), "quarantine", folder=folder)
+    return clean.withColumn("reason", F.lit(None).cast("string")).union(unusable.select(*told, "reason"))
+
+
+def upload_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each file's features depart from the stored readings (Kolmogorov-Smirnov distance, 0 to 1).
+
+    A file far from what a model was trained on should not be scored by it.
+    """
+    uploaded = usable_rows(common.upload_lines(spark, data_dir), keep=("file_id",))
+    stored = common.valid(spark, data_dir).select(*FEATURES)
+    return greatest_share_gaps(to_long(uploaded.select("file_id", *FEATURES), ["file_id"]), to_long(stored, []), ["file_id"]).select(
+        "file_id", "feature", "n", "distance")

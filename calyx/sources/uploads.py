@@ -23,6 +23,7 @@ Rules, per line:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,16 @@ def parse_number(field: Column) -> Column:
             .otherwise(F.lit(None).cast("double")))
 
 
+def recover_number(field: Column) -> Column:
+    """As :func:`parse_number`, but ``5,1`` and ``5.1 cm`` count as 5.1.
+
+    White space around the number, no-break space included, and an ending
+    ``cm`` in any case are left out, and a lone comma is the decimal point.
+    """
+    t = F.regexp_replace(field, r"(?iU)^\s+|\s*(cm)?\s*$", "")
+    return parse_number(F.when(t.rlike(r"^[^.,]*,[^.,]*$"), F.replace(t, F.lit(","), F.lit("."))).otherwise(t))
+
+
 def line_text() -> Column:
     """The line without a trailing carriage return."""
     return strip_cr(F.col("line"))
@@ -58,20 +69,21 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & (line_text() != "")
 
 
-def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_id")) -> DataFrame:
+def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_id"),
+                number: Callable[[Column], Column] = parse_number) -> DataFrame:
     """Every line with its typed columns, ``n_fields``, and flags ``_data`` and ``_ok``.
 
     The fields are parsed with one ``transform`` over the split line, so the
     parse appears once in the plan however many expressions use its
     values. ``_ok`` is true when all four numbers are present, not NaN and
-    positive.
+    positive. ``number`` reads a number field.
     """
     d = len(FEATURES)
     fields = lines.select(*keep, is_data_line().alias("_data"),
                           F.transform(F.split(line_text(), ";", -1), unquote).alias("_u"))
     values = fields.select(
         *keep, "_data", F.size("_u").alias("n_fields"),
-        F.transform(F.slice("_u", 1, d), parse_number).alias("_v"),
+        F.transform(F.slice("_u", 1, d), number).alias("_v"),
         F.try_element_at("_u", F.lit(d + 1)).alias("_label"))
     ok = (F.size("_v") == d) & F.forall("_v", lambda x: x.isNotNull() & ~F.isnan(x) & (x > 0))
     return values.select(
