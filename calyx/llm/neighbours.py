@@ -8,7 +8,9 @@ exact cosine.
 
 ``share`` is the part of the curve that a query sees. Clustered vectors need
 little of it. Vectors that point in all directions alike have no order that a
-curve could keep, and need most of it.
+curve could keep, and need most of it. The share is the same for every size of
+table. Only a query whose windows hold fewer candidates than asked for is
+compared with all rows.
 
 Vectors that are null, zero or hold null or non-finite components take no
 part. Equal scores are ordered by the smaller id. Copies of a vector are
@@ -19,6 +21,8 @@ neighbours.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,8 +36,6 @@ BITS = 8
 BLOCKS = 32
 #: Vectors, and queries, that one task compares at once.
 CHUNK = 8192
-#: Vectors that a query's window holds at least, if there are as many.
-LEAST_SEEN = 1000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -101,6 +103,25 @@ def _nearest(table: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(found, pa.int64()), "score": pa.array(score, pa.float64())})
 
 
+def _found_in_windows(cut: DataFrame, k: int, share: float) -> DataFrame:
+    """The ``k`` nearest candidates in each block of a query's window, which is ``share`` of its curve."""
+    seen = min(BLOCKS, math.ceil(share * BLOCKS))
+    first = F.greatest(F.lit(0), F.least(F.col("block") - seen // 2, F.lit(BLOCKS - seen)))
+    parts, ask_parts = (F.ceil(n / CHUNK).cast("int") for n in (F.col("n") / BLOCKS, F.col("n_asks")))
+
+    def spread(parts: Column) -> Column:
+        return F.pmod(F.xxhash64("vec_id", F.lit(1)), parts).cast("int")
+
+    told = ["curve", "vec_id", "vector"]
+    candidates = (cut.where("n_asks > 0").select(*told, F.lit(False).alias("asks"), "block", spread(parts).alias("part"),
+                                                 F.explode(F.sequence(F.lit(0), ask_parts - 1)).alias("ask_part")))
+    queries = (cut.where("asks").select(*told, F.lit(True).alias("asks"), F.explode(F.sequence(first, first + seen - 1)).alias("block"),
+                                        parts.alias("parts"), spread(ask_parts).alias("ask_part"))
+               .select(*told, "asks", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "ask_part"))
+    return (candidates.union(queries).groupBy("curve", "block", "part", "ask_part")
+            .applyInArrow(lambda table: _nearest(table, k), "query_id long, vec_id long, score double").distinct())
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, orderings: int = 4, share: float = 0.6) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest rows of ``vec_id, vector`` to each query row."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -125,21 +146,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, orderin
     curves = keyed.groupBy("curve").agg(F.percentile_approx("key", steps, 10_000).alias("cuts"), F.count("*").alias("n"),
                                         F.count_if("asks").alias("n_asks"))
     cut = keyed.join(curves, "curve").withColumn("block", F.size(F.filter("cuts", lambda c: c < F.col("key"))))
-    seen = F.least(F.lit(BLOCKS), F.ceil(F.greatest(F.lit(share), LEAST_SEEN / F.col("n")) * BLOCKS)).cast("int")
-    first = F.greatest(F.lit(0), F.least(F.col("block") - F.floor(seen / 2).cast("int"), BLOCKS - seen))
-    parts, ask_parts = (F.ceil(n / CHUNK).cast("int") for n in (F.col("n") / BLOCKS, F.col("n_asks")))
-
-    def spread(parts: Column) -> Column:
-        return F.pmod(F.xxhash64("vec_id", F.lit(1)), parts).cast("int")
-
-    told = ["curve", "vec_id", "vector"]
-    candidates = (cut.where("n_asks > 0").select(*told, F.lit(False).alias("asks"), "block", spread(parts).alias("part"),
-                                                 F.explode(F.sequence(F.lit(0), ask_parts - 1)).alias("ask_part")))
-    queries = (cut.where("asks").select(*told, F.lit(True).alias("asks"), F.explode(F.sequence(first, first + seen - 1)).alias("block"),
-                                        parts.alias("parts"), spread(ask_parts).alias("ask_part"))
-               .select(*told, "asks", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "ask_part"))
-    found = (candidates.union(queries).groupBy("curve", "block", "part", "ask_part")
-             .applyInArrow(lambda table: _nearest(table, k), "query_id long, vec_id long, score double").distinct())
+    found = write_table(_found_in_windows(cut, k, share), "neighbours")
+    enough = found.groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") >= k)
+    few = write_table(rows.where("asks").select("vec_id").distinct().join(enough, F.col("vec_id") == F.col("query_id"), "left_anti"), "few-neighbours")
+    if not few.isEmpty():
+        short = few.select("vec_id", F.lit(True).alias("short"))
+        again = cut.join(short, "vec_id", "left").withColumn("asks", F.col("asks") & F.coalesce("short", F.lit(False)))
+        found = found.union(_found_in_windows(again, k, 1.0)).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
