@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
 def build_session(master: str | None = None, app_name: str = "calyx",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -55,7 +61,27 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, kind: str, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/calyx/{kind}/{name}-{uuid.uuid4().hex}"
+    return f"{_scratch.get() or shared_dir(spark) + '/calyx'}/{kind}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, kind: str, name: str) -> Iterator[str]:
+    """Remove the tables written in a ``with`` block when it ends, also after an error.
+
+    The block gets a new folder for its results, which stay. Everything that
+    is read after the block has to be written there, as a DataFrame over the
+    other tables can't be read any more. Blocks may be nested: the results of
+    an inner one last as long as the outer one's tables.
+    """
+    results = fresh_path(spark, kind, name)
+    own = fresh_path(spark, "scratch", name)
+    token = _scratch.set(own)
+    try:
+        yield results
+    finally:
+        _scratch.reset(token)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def write_table(df: DataFrame, name: str, sort_by: list[str] | None = None,
