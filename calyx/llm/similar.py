@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from calyx.llm.graph import components, merged_components
 from calyx.llm.passages import ROW
 from calyx.llm.words import Words, map_texts, mix, whole_windows, window_hashes
-from calyx.session import write_table
+from calyx.session import scratch_tables, write_table
 from calyx.sources.tables import read_table
 
 WIDTH = 5
@@ -77,22 +77,15 @@ def _bits(keys: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def _summaries(batch: pa.RecordBatch) -> dict[str, object]:
-    keys, offsets = _sets(batch.column("text"))
-    return {"row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_shingles": np.diff(offsets), "node": _node(keys, offsets)}
-
-
 def _band(size: np.ndarray) -> np.ndarray:
     """Band ``b`` holds the sizes from ``SMALL << b`` to twice that."""
     return np.floor(np.log2(np.maximum(size, SMALL) / SMALL)).astype(np.int64)
 
 
-def _join_keys(batch: pa.RecordBatch) -> dict[str, object]:
-    """Keys of which linked sets share at least one."""
-    keys, offsets = _sets(batch.column("text"))
-    nodes, pick = np.unique(_node(keys, offsets), return_index=True)
-    size = np.diff(offsets)[pick]
-    nodes, pick, size = nodes[size > 3], pick[size > 3], size[size > 3]  # smaller ones only link with equal sets
+def _join_keys(keys: np.ndarray, offsets: np.ndarray, pick: np.ndarray) -> pa.Array:
+    """For each set a list of keys, of which linked sets share at least one; empty but for those in ``pick``."""
+    rows, size = offsets.size - 1, np.diff(offsets)[pick]
+    pick, size = pick[size > 3], size[size > 3]  # smaller ones only link with equal sets
     found, owner = [], []
     for lower in (0, 1):  # meet larger documents in the own band, smaller ones maybe in the one below
         band = _band(size) - lower
@@ -113,14 +106,25 @@ def _join_keys(batch: pa.RecordBatch) -> dict[str, object]:
             start = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (piece[1:] != piece[:-1])))
             parity = np.bitwise_xor.reduceat(value, start)
             found.append(mix(parity + (piece[start] * 64 + band[who][row[start]]).astype(np.uint64)))
-            owner.append(nodes[who[row[start]]])
+            owner.append(pick[who[row[start]]])
     # Up to a quarter above SMALL a set may have a small partner.
     few = np.flatnonzero(size < SMALL * 1.25)
     first = size[few] - np.ceil(0.8 * size[few] - 1e-9).astype(np.int64) + 1
     place = np.arange(int(first.sum())) + np.repeat(offsets[pick[few]] - np.cumsum(first) + first, first)
     found.append(mix(keys[place] + np.uint64(1)))
-    owner.append(np.repeat(nodes[few], first))
-    return {"key": np.concatenate(found).astype(np.int64), "node": np.concatenate(owner)}
+    owner.append(np.repeat(pick[few], first))
+    found, owner = np.concatenate(found).astype(np.int64), np.concatenate(owner)
+    order = np.argsort(owner, kind="stable")
+    ends = np.searchsorted(owner[order], np.arange(rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(found[order]))
+
+
+def _summaries(batch: pa.RecordBatch) -> dict[str, object]:
+    """Size, node and join keys of each row's set; of equal sets in a batch only the first gets keys."""
+    keys, offsets = _sets(batch.column("text"))
+    node = _node(keys, offsets)
+    return {"row": batch.column("row"), "doc_id": batch.column("doc_id"), "n_shingles": np.diff(offsets), "node": node,
+            "keys": _join_keys(keys, offsets, np.unique(node, return_index=True)[1])}
 
 
 def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,41 +194,52 @@ def _pairs_between(groups: DataFrame, roots: DataFrame, sets: DataFrame, nearest
             .applyInArrow(lambda table: _near_pairs(table, nearest), "a long, b long").distinct())
 
 
+def _full_sets(batch: pa.RecordBatch) -> dict[str, object]:
+    found, offsets = _sets(batch.column("text"))
+    own = [found[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+    return {"node": batch.column("node"), "size": np.diff(offsets), "shingles": pa.array([s.tobytes() for s in own], pa.binary()),
+            "bits": pa.array([_bits(s) for s in own], pa.binary())}
+
+
+def _common_keys(docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``row, doc_id, n_shingles, node`` of all rows, and ``key, hub, node`` where nodes share a key; the hub is the smallest."""
+    found = write_table(map_texts(docs, _summaries, "row long, doc_id long, n_shingles long, node long, keys array<long>",
+                                  keep=("row", "doc_id")), "join-keys")
+    summary = write_table(found.drop("keys"), "shingle-sets", folder=folder)
+    keys = found.select(F.explode("keys").alias("key"), "node")
+    # Joined rather than ranked in a window, so that the nodes of a frequent key need not meet in one task.
+    common = write_table(keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").drop("last"), "hubs")
+    return summary, write_table(keys.join(common, "key").select("key", "hub", "node").distinct(), "common-keys", folder=folder)
+
+
 def _rooted(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, n_shingles, root`` of each row of ``doc_id, text``.
+    """``row, doc_id, n_shingles, root`` of each row of ``doc_id, text``, as a written table.
 
     ``row`` is the hash of id and text; linked rows have the same ``root``.
     """
+    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.expr(ROW).alias("row"))
-    summary = write_table(map_texts(docs, _summaries, "row long, doc_id long, n_shingles long, node long", keep=("row", "doc_id")), "shingle-sets")
-    keys = map_texts(docs, _join_keys, "key long, node long", keep=())
-    # Joined rather than ranked in a window, so that the nodes of a frequent key need not meet in one task.
-    common = write_table(keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").drop("last"), "hubs")
-    groups = write_table(keys.join(common, "key").select("key", "hub", "node").distinct(), "common-keys")
-
-    # The sets of nodes that share a key with others, from one document each.
-    nodes = groups.select("node").distinct()
-    chosen = summary.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row"))
-
-    def full_sets(batch: pa.RecordBatch) -> dict[str, object]:
-        found, offsets = _sets(batch.column("text"))
-        own = [found[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-        return {"node": batch.column("node"), "size": np.diff(offsets), "shingles": pa.array([s.tobytes() for s in own], pa.binary()),
-                "bits": pa.array([_bits(s) for s in own], pa.binary())}
-
-    texts = docs.select("row", "text").join(chosen, "row")
-    sets = write_table(map_texts(texts, full_sets, "node long, size long, shingles binary, bits binary", keep=("node",)), "sets")
-
-    hubs = groups.where("node <> hub").groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a"))
-    roots = components(_verified(hubs.select("a", "b"), sets))
-    moved = True
-    for nearest in (True, True, False):
-        if moved or not nearest:  # else the likeliest partners are those of the pass before
-            links = _verified(_pairs_between(groups, roots, sets, nearest), sets)
-            moved = not links.isEmpty()
-            roots = merged_components(roots, links) if moved else roots
-
-    return summary.join(roots, "node", "left").select("row", "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
+    with scratch_tables(spark, "tables", "similar-documents") as results:
+        with scratch_tables(spark, "tables", "common-keys") as folder:  # the keys take much room, so they go first
+            summary, groups = _common_keys(docs, folder)
+
+        # The sets of nodes that share a key with others, from one document each.
+        nodes = groups.select("node").distinct()
+        chosen = summary.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row"))
+        texts = docs.select("row", "text").join(chosen, "row")
+        sets = write_table(map_texts(texts, _full_sets, "node long, size long, shingles binary, bits binary", keep=("node",)), "sets")
+
+        hubs = groups.where("node <> hub").groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a"))
+        roots = components(_verified(hubs.select("a", "b"), sets))
+        moved = True
+        for nearest in (True, True, False):
+            if moved or not nearest:  # else the likeliest partners are those of the pass before
+                links = _verified(_pairs_between(groups, roots, sets, nearest), sets)
+                moved = not links.isEmpty()
+                roots = merged_components(roots, links) if moved else roots
+
+        return write_table(summary.join(roots, "node", "left").select("row", "doc_id", "n_shingles", F.coalesce("root", "node").alias("root")),
+                           "roots", folder=results)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
