@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calyx.functions.features import FEATURES, all_ok, is_ok_value, stack_rows
-from calyx.operators.readings import current_readings, quarantine_reason
+from calyx.operators.readings import current_readings, dealt_by, quarantine_reason
 from calyx.plans import common
 from calyx.session import fresh_path, write_table
 
@@ -52,8 +52,8 @@ def reading_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     One shuffle by reading_id serves both steps: rows are counted per record,
     then records per reading, with the validity of the highest revision.
     """
-    per_record = (common.readings(spark, data_dir).select("reading_id", "revision", all_ok(FEATURES).cast("int").alias("ok"))
-                  .repartition("reading_id").groupBy("reading_id", "revision")
+    per_record = (dealt_by(common.readings(spark, data_dir).select("reading_id", "revision", all_ok(FEATURES).cast("int").alias("ok")), "reading_id")
+                  .groupBy("reading_id", "revision")
                   .agg(F.count(F.lit(1)).alias("rows"), F.max("ok").alias("ok")))
     per_reading = per_record.groupBy("reading_id").agg(
         F.sum("rows").alias("rows"), F.count("revision").alias("records"), F.max_by("ok", "revision").alias("ok"))
@@ -81,7 +81,7 @@ def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     identical, so any copy stands for it. One shuffle by reading_id serves
     both the records and the readings.
     """
-    records = (common.readings(spark, data_dir).select("reading_id", "revision", *FEATURES).repartition("reading_id")
+    records = (dealt_by(common.readings(spark, data_dir).select("reading_id", "revision", *FEATURES), "reading_id")
                .groupBy("reading_id", "revision").agg(*[F.first(c).alias(c) for c in FEATURES]))
     agg = records.groupBy("reading_id").agg(
         F.count("revision").alias("revisions"), F.max("revision").alias("last_revision"),
