@@ -10,7 +10,7 @@ from calyx.functions.features import FEATURES
 from calyx.operators.bounded import collect_bounded
 from calyx.operators.clustering import assign, model_centres, seeded_kmeans
 from calyx.operators.evaluation import contingency, silhouette
-from calyx.operators.readings import with_specimen_taxon
+from calyx.operators.readings import in_even_tasks, with_specimen_taxon
 from calyx.operators.repeatable_kmeans import exact_range_unit_fit, repeatable_fits, tightest, weighted_points
 from calyx.operators.saved_models import ClusterModel
 from calyx.operators.scaling import range_unit_fit, standard_fit
@@ -114,7 +114,7 @@ def taxon_classifier(spark: SparkSession, data_dir: str, trees: int = 30, depth:
     fitted = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_features"),
         RandomForestClassifier(featuresCol="_features", labelCol="_taxon", predictionCol="_found", numTrees=trees, maxDepth=depth, seed=TEST_SEED),
-    ]).fit(names.transform(train).select(*FEATURES, "_taxon"))
+    ]).fit(in_even_tasks(names.transform(train).select(*FEATURES, "_taxon")))
     return IndexToString(inputCol="_found", outputCol="predicted", labels=names.labels).transform(fitted.transform(rows)).select(*told, "predicted")
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from calyx.operators import readings as operators
-from calyx.plans import clusters, readings
+from calyx.plans import clusters, models, readings
 
 
 @pytest.fixture
@@ -48,3 +48,8 @@ def test_corrected_readings_are_grouped_in_small_tasks(spark, folder, monkeypatc
 def test_label_crosstab_fits_on_small_tasks(spark, folder, fitted):
     assert sum(r.n for r in clusters.seeded_cluster_label_crosstab(spark, folder).collect()) == 600
     assert len(fitted) == 1 and fitted[0][0] <= 110
+
+
+def test_classifier_fits_on_small_tasks(spark, folder, fitted):
+    assert models.taxon_classifier(spark, folder, trees=2, depth=2).count() == 600
+    assert len(fitted) == 1 and fitted[0][0] <= 110
