@@ -53,3 +53,9 @@ def test_label_crosstab_fits_on_small_tasks(spark, folder, fitted):
 def test_classifier_fits_on_small_tasks(spark, folder, fitted):
     assert models.taxon_classifier(spark, folder, trees=2, depth=2).count() == 600
     assert len(fitted) == 1 and fitted[0][0] <= 110
+
+
+def test_k_sweep_leaves_the_storage_of_points_to_the_fit(spark, folder, fitted):
+    found = clusters.kmeans_k_sweep(spark, folder, ks=range(2, 4)).collect()
+    assert [(r.k, r.n) for r in found] == [(2, 600), (3, 600)]
+    assert len(fitted) == 2 and all(rows <= 110 and not stored for rows, stored in fitted)
