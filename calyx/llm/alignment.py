@@ -30,7 +30,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from calyx.llm.bpe import read_definition
-from calyx.llm.lexicon import Lexicon
+from calyx.llm.lexicon import Lexicon, one_by_one
 from calyx.llm.words import map_texts, per_row, text_bytes
 from calyx.session import write_table
 from calyx.sources.tables import read_table
@@ -76,7 +76,7 @@ def byte_level_tokenizer(definition: str) -> tuple[Lexicon, TokenBytes]:
     library.encode_special_tokens = True
     codes = byte_characters()
     tokens = [library.id_to_token(i) or "" for i in range(library.get_vocab_size())]
-    return (Lexicon(lambda pieces: [e.ids for e in library.encode_batch_fast(pieces, add_special_tokens=False)]),
+    return (Lexicon(one_by_one(lambda pieces: [e.ids for e in library.encode_batch_fast(pieces, add_special_tokens=False)])),
             TokenBytes([bytes(codes[c] for c in t) if all(c in codes for c in t) else t.encode() for t in tokens]))
 
 
@@ -95,7 +95,7 @@ def piece_tokenizer(model: bytes) -> tuple[Lexicon, TokenBytes]:
     if any("▁" in t.lstrip("▁") for t in tokens):
         raise ValueError("a piece holds a space after another character, so texts can't be cut at spaces")
     space = [library.piece_to_id("▁")]  # a last space, which would be an empty text of its own
-    return (Lexicon(lambda pieces: [ids or space for ids in library.encode([p[1:] for p in pieces], num_threads=1)], _space_edges),
+    return (Lexicon(one_by_one(lambda pieces: [ids or space for ids in library.encode([p[1:] for p in pieces], num_threads=1)]), _space_edges),
             TokenBytes([bytes([int(t[1:-1], 16)]) if library.is_byte(i) else t.replace("▁", " ").encode() for i, t in enumerate(tokens)]))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from calyx.llm.lexicon import Lexicon
+from calyx.llm.lexicon import Lexicon, one_by_one
 from calyx.llm.words import map_texts
 from calyx.sources.tables import read_table
 
@@ -144,7 +144,7 @@ class TrieEncoder:
 def _worker_state(definition: str) -> tuple[Lexicon, pa.Array]:
     encoder = TrieEncoder(definition)
     size = encoder.library.get_vocab_size()
-    return Lexicon(encoder.encode_pieces), pa.array([encoder.library.id_to_token(i) or "" for i in range(size)])
+    return Lexicon(one_by_one(encoder.encode_pieces)), pa.array([encoder.library.id_to_token(i) or "" for i in range(size)])
 
 
 def encode_texts(docs: DataFrame, definition: str, decode: bool = True) -> DataFrame:

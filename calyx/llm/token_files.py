@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from calyx.llm.bpe import read_definition
 from calyx.llm.files import read_files, write_files
-from calyx.llm.lexicon import Lexicon
+from calyx.llm.lexicon import Lexicon, joined
 from calyx.llm.rans import BLOCK_ROWS, LANES, FrequencyTable, decode_block, encode_block
 from calyx.llm.words import slices
 from calyx.session import write_table
@@ -75,7 +75,7 @@ def _lexicon(definition: str) -> Lexicon:
     library = Tokenizer.from_str(definition)
     library.no_truncation()
     library.no_padding()
-    return Lexicon(lambda pieces: [e.ids for e in library.encode_batch_fast(pieces, add_special_tokens=False)])
+    return Lexicon(joined(library))
 
 
 def write_token_files(docs: DataFrame, definition: str, end_id: int = 0) -> str:

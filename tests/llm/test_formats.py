@@ -5,14 +5,16 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from calyx.llm.bpe import encode_texts, read_definition
+from calyx.llm.lexicon import Lexicon, joined
 from calyx.llm.neighbours import hilbert_keys, nearest_neighbours
 from calyx.llm.rans import CHECKPOINT_ROWS, BadBlock, FrequencyTable, decode_block, encode_block
 from calyx.llm.token_files import read_token_files, write_token_files
 from calyx.llm.warc import BadRecord, read_archives, read_records, record_bytes, write_archives
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 ODD_TEXTS = [None, "", "  ", "don't I'LL ΣΑΣ İ", "<|endoftext|>x <|startoftext|>", "é ́a x\u0085 y  z", "日本語　テスト", "a" * 3000, "\x1c q\r\n\r\n r"]
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
@@ -31,6 +33,27 @@ def test_blocks_decode_whole_and_from_checkpoints():
         decode_block(memoryview(bytes(broken)), table)
 
 
+def test_pieces_are_encoded_many_at_a_time():
+    byte_level = Tokenizer(models.BPE({c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}, []))
+    byte_level.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    by_word = Tokenizer(models.WordLevel({"?": 0, "one": 1, "é1": 2}, "?"))
+    by_word.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    texts = ["one two", " é\u00a0 x \t", "", None, "one"] + [f"one é{i}\n{i}" for i in range(3000)]
+    for library, most in ((byte_level, 100), (by_word, 10_000)):
+        seen = []
+
+        class Counted:
+            get_vocab = library.get_vocab
+
+            def encode_batch_fast(self, parts, add_special_tokens):
+                seen.extend(parts)
+                return library.encode_batch_fast(parts, add_special_tokens=add_special_tokens)
+
+        ids, offsets = Lexicon(joined(Counted())).token_ids(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library.encode(t or "").ids for t in texts]
+        assert len(seen) <= most
+
+
 @needs_tokenizers
 def test_token_files_hold_the_librarys_ids(spark, odd_docs, odd_rows, no_docs):
     definition = read_definition(None, "byte_bpe_50k.json")
