@@ -5,19 +5,23 @@ Order, copies spread over files and the number of partitions change nothing:
 * equal rows are counted first, so a fit works on distinct points with weights;
 * starting centres are drawn as in k-means++, by a hash of seed, step and point:
   the draw is the smallest of all points' waiting times, one aggregate a step;
-* sums are decimal numbers, which add up to the same in any order.
+* sums are decimal or whole numbers, which add up to the same in any order.
 
-All seeds are fitted together. A step groups the points by what their nearest
-centre is under every seed, so each point is summed once for all fits.
+All seeds are fitted together. In a step each task compares its points with
+the centres of all seeds and gives one row of sums for each centre. The
+centres are data of the tasks, not part of an expression, so Spark need not
+compile a new plan in each step.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +29,12 @@ from pyspark.sql import functions as F
 from calyx.functions.distance import nearest_centre
 from calyx.operators.bounded import collect_bounded
 from calyx.operators.clustering import MAX_CENTRES
+from calyx.operators.readings import in_even_tasks
 from calyx.operators.scaling import RangeUnitModel, minmax_fit
 
 WEIGHT = "weight"
+#: Points summed at once in doubles, which is exact for whole numbers up to 2**53; no part of a number is above 2**38.
+BLOCK = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -43,15 +50,15 @@ def weighted_points(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(WEIGHT))
 
 
-def _exact_sum(x: Column, digits: int = 12) -> Column:
-    return F.sum(x.cast(f"decimal(38,{digits})"))
+def _exact_sum(x: Column) -> Column:
+    return F.sum(x.cast("decimal(38,18)"))
 
 
 def exact_range_unit_fit(points: DataFrame, cols: Sequence[str]) -> RangeUnitModel:
     """As ``range_unit_fit``, from weighted points and to the last digit the same for the same rows."""
     bounds = minmax_fit(points, cols)
     share = [F.col(WEIGHT) * bounds.column(i) for i in range(len(cols))]
-    sums = [_exact_sum(s, 18) for s in share] + [_exact_sum(s * bounds.column(i), 18) for i, s in enumerate(share)]
+    sums = [_exact_sum(s) for s in share] + [_exact_sum(s * bounds.column(i)) for i, s in enumerate(share)]
     n, *found = collect_bounded(points.agg(F.sum(WEIGHT), *sums), 1)[0]
     stds = []
     for low, high, one, two in zip(bounds.mins, bounds.maxs, found, found[len(cols):]):
@@ -78,14 +85,52 @@ def _starts(points: DataFrame, cols: Sequence[str], k: int, seeds: Sequence[int]
     return centres
 
 
-def _means(points: DataFrame, cols: Sequence[str], centres: Sequence[dict[int, list[float]]]) -> dict[tuple[int, int], list[float]]:
-    """Mean of the rows nearest to each centre, by place in ``centres`` and cluster."""
-    near = [f"_near_{i}" for i in range(len(centres))]
-    cells = (points.select(WEIGHT, *cols, *[nearest_centre(cols, c)["cluster"].alias(name) for name, c in zip(near, centres)])
-             .groupBy(*near).agg(F.sum(WEIGHT).alias(WEIGHT), *[_exact_sum(F.col(WEIGHT) * F.col(c)).alias(c) for c in cols]))
-    each = cells.select(F.posexplode(F.array(*near)).alias("fit", "cluster"), WEIGHT, *cols)
-    rows = collect_bounded(each.groupBy("fit", "cluster").agg(F.sum(WEIGHT).alias(WEIGHT), *[F.sum(c).alias(c) for c in cols]), MAX_CENTRES, "clusters")
-    return {(r["fit"], r["cluster"]): [float(Fraction(r[c]) / r[WEIGHT]) for c in cols] for r in rows}
+def _parts(x: np.ndarray) -> np.ndarray:
+    """Numbers as quarters and the rest in units of ``2**-40``: whole numbers, so sums don't depend on the order."""
+    quarters = np.floor(4 * x)
+    return np.stack([quarters, np.rint((4 * x - quarters) * 2.0**38)])
+
+
+def _value(quarters: int, rest: int) -> Fraction:
+    return Fraction((quarters << 38) + rest, 1 << 40)
+
+
+def _block_sums(weight: np.ndarray, x: np.ndarray, grids: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each grid of centres a row for each centre: weight of its points, and parts of their sums and squared distances."""
+    shares = np.concatenate([weight[None], *map(_parts, np.nan_to_num(weight * x)), np.zeros((2, weight.size))])
+    for grid in grids:
+        apart = np.stack([sum((a - b) ** 2 for a, b in zip(x, centre)) for centre in grid])
+        near = apart.argmin(axis=0)  # ties go to the first
+        shares[-2:] = _parts(np.nan_to_num(weight * apart.min(axis=0)))
+        yield ((near == np.arange(len(grid))[:, None]).astype(float) @ shares.T).astype(np.int64)
+
+
+def _nearest(points: DataFrame, cols: Sequence[str], centres: Sequence[dict[int, list[float]]]) -> tuple[dict[tuple[int, int], list[float]], list[float]]:
+    """Mean of the rows nearest to each centre, by place in ``centres`` and cluster, and each place's summed squared distance."""
+    ids = [sorted(c) for c in centres]
+    grids = [np.array([c[i] for i in own]) for c, own in zip(centres, ids)]
+    names = [f"_{i}" for i in range(2 * len(cols) + 3)]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros((len(grid), len(names)), np.int64) for grid in grids]
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                weight, *x = (column.to_numpy(zero_copy_only=False).astype(float) for column in batch.slice(at, BLOCK).columns)
+                for total, more in zip(found, _block_sums(weight, np.stack(x), grids)):
+                    total += more
+        keys = np.array([(i, cluster) for i, own in enumerate(ids) for cluster in own])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.hstack([keys, np.concatenate(found)]).T], names=["fit", "cluster", *names])
+
+    schema = ", ".join(f"{c} long" for c in ("fit", "cluster", *names))
+    each = points.select(WEIGHT, *cols).mapInArrow(sums, schema).repartition(1)  # a few rows from each task
+    rows = collect_bounded(each.groupBy("fit", "cluster").agg(*[F.sum(c).alias(c) for c in names]), MAX_CENTRES, "clusters")
+    means, totals = {}, [Fraction(0)] * len(centres)
+    for fit, cluster, n, *parts in rows:
+        *summed, apart = (_value(a, b) for a, b in zip(parts[::2], parts[1::2]))
+        totals[fit] += apart
+        if n:
+            means[fit, cluster] = [float(x / n) for x in summed]
+    return means, [float(t) for t in totals]
 
 
 def repeatable_fits(points: DataFrame, cols: Sequence[str], k: int, seeds: Sequence[int], max_steps: int = 100, tol: float = 1e-4) -> list[SeededFit]:
@@ -94,14 +139,14 @@ def repeatable_fits(points: DataFrame, cols: Sequence[str], k: int, seeds: Seque
     A centre without rows stays where it is. Fewer distinct points than ``k``
     give as many centres as there are points, and no points give no fits.
     """
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    points = in_even_tasks(points.select(WEIGHT, *cols)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres = _starts(points, cols, k, seeds)
         if not all(centres.values()):
             return []
         moving = list(seeds)
         for _ in range(max_steps):
-            means = _means(points, cols, [centres[seed] for seed in moving])
+            means, _ = _nearest(points, cols, [centres[seed] for seed in moving])
             still = []
             for i, seed in enumerate(moving):
                 new = {c: means.get((i, c), point) for c, point in centres[seed].items()}
@@ -111,10 +156,10 @@ def repeatable_fits(points: DataFrame, cols: Sequence[str], k: int, seeds: Seque
             moving = still
             if not moving:
                 break
-        totals = collect_bounded(points.agg(*[_exact_sum(F.col(WEIGHT) * nearest_centre(cols, centres[seed])["sq_distance"]) for seed in seeds]), 1)[0]
+        _, totals = _nearest(points, cols, [centres[seed] for seed in seeds])
     finally:
         points.unpersist()
-    return [SeededFit(seed, centres[seed], float(total)) for seed, total in zip(seeds, totals)]
+    return [SeededFit(seed, centres[seed], total) for seed, total in zip(seeds, totals)]
 
 
 def tightest(fits: Sequence[SeededFit], margin: float = 1e-4) -> SeededFit:

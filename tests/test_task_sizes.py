@@ -8,6 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from calyx.operators import readings as operators
+from calyx.operators import repeatable_kmeans
 from calyx.plans import clusters, models, readings
 
 
@@ -59,3 +60,19 @@ def test_k_sweep_leaves_the_storage_of_points_to_the_fit(spark, folder, fitted):
     found = clusters.kmeans_k_sweep(spark, folder, ks=range(2, 4)).collect()
     assert [(r.k, r.n) for r in found] == [(2, 600), (3, 600)]
     assert len(fitted) == 2 and all(rows <= 110 and not stored for rows, stored in fitted)
+
+
+def test_repeatable_fits_keep_few_points_in_a_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(operators, "TASK_ROWS", 100)
+    seen = []
+
+    def starts(points, *rest, whole=repeatable_kmeans._starts):
+        seen.append(max(r["count"] for r in points.groupBy(F.spark_partition_id()).count().collect()))
+        return whole(points, *rest)
+
+    monkeypatch.setattr(repeatable_kmeans, "_starts", starts)
+    spark.range(600).select((F.col("id") % 2 * 1000 + F.col("id")).cast("double").alias("x"), F.lit(2).alias("weight")).coalesce(1).write.parquet(f"{scratch}/points")
+    fit, = repeatable_kmeans.repeatable_fits(spark.read.parquet(f"{scratch}/points"), ["x"], 2, [5])
+    assert sorted(x for x, in fit.centres.values()) == [299.0, 1300.0]
+    assert fit.total == 2 * 2 * sum((2 * i - 299) ** 2 for i in range(300))
+    assert seen[0] <= 110
