@@ -15,7 +15,9 @@ key, every node is first compared with the smallest; what this links counts
 as one component. Nodes of different components are then compared in blocks,
 first each with its likeliest partner, and last with all that the bound lets
 through. So a large group of near copies never becomes a table of all its
-pairs, and yet no link between components is missed.
+pairs, and yet no link between components is missed. A node is in the groups
+of many keys, so these get a folded sketch of it first, and the full one only
+where that leaves a possible partner.
 
 Texts with fewer words than the width have one shingle, the whole sequence.
 Null texts and texts without words have none and are linked with nothing.
@@ -44,8 +46,12 @@ SMALL = 64
 #: Pieces that are keys at least, as equal pieces may hold no shingle.
 LEAST_KEYS = 48
 BLOCK = 2048
+#: Nodes of a group that shares its block with others.
+FEW = 64
 #: Numbers of 64 bits in the sketch that sorts out most pairs before the full one is read.
 COARSE = 16
+#: Pairs looked at, or numbers of sketches compared, in one step.
+AT_ONCE = 1 << 19
 
 
 def _sets(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +83,11 @@ def _bits(keys: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """The sketch in ``width`` numbers: the parity of the shingles in fewer bits."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, width), axis=0)
+
+
 def _band(size: np.ndarray) -> np.ndarray:
     """Band ``b`` holds the sizes from ``SMALL << b`` to twice that."""
     return np.floor(np.log2(np.maximum(size, SMALL) / SMALL)).astype(np.int64)
@@ -138,67 +149,119 @@ def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _compared(pairs: DataFrame) -> DataFrame:
+    """The pairs of ``a, b, set_a, set_b`` whose sets are similar enough."""
+    return write_table(pairs.select("a", "b", "set_a", "set_b").mapInArrow(_linked_pairs, "a long, b long"), "links")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough.
 
     The pairs are written first, so that Spark knows when they are few and leaves the sets where they are.
+    The sets that they name are written too, as both joins would otherwise move all sets.
     """
     pairs = write_table(pairs, "pairs")
-    a, b = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    return write_table(pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b")
-                       .mapInArrow(_linked_pairs, "a long, b long"), "links")
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    named = write_table(sets.select("node", "shingles").join(ends, "node", "left_semi"), "named-sets")
+    a, b = (named.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    return _compared(pairs.join(a, "a").join(b, "b"))
+
+
+def _apart(sketch: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many bits differ in each pair of rows."""
+    step = max(1, AT_ONCE // sketch.shape[1])
+    return np.concatenate([np.zeros(0, np.int64), *(np.bitwise_count(sketch[i[k:k + step]] ^ sketch[j[k:k + step]]).sum(axis=1, dtype=np.int64)
+                                                    for k in range(0, i.size, step))])
+
+
+def _partners(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers of pairs with the same key but different components that may be linked, and how many bits differ.
+
+    A pair comes once, and all pairs with the same first row come together.
+    """
+    keys, roots, sizes, parts = (table.column(c).to_numpy() for c in ("key", "root", "size", "part"))
+    sketches = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("bits").combine_chunks()]
+    crossing = parts.min() != parts.max()
+    _, group = np.unique(keys, return_inverse=True)
+    widths = np.full(group.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(widths, group, np.fromiter(map(len, sketches), np.int64, len(sketches)))
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths[group] == width)
+        key, root, size, part = group[rows], roots[rows], sizes[rows], parts[rows]
+        bits = np.stack([_folded(sketches[k], width) for k in rows])
+        levels = [bits] if width <= COARSE else [np.bitwise_xor.reduce(bits.reshape(rows.size, -1, COARSE), axis=1), bits]
+        _, kind, count = np.unique(root, return_inverse=True, return_counts=True)
+        main = kind == np.argmax(count)
+        rest = np.flatnonzero(~main)
+        step = max(1, AT_ONCE // rows.size)
+        for at in range(0, rest.size, step):
+            i = rest[at:at + step, None]
+            near = (key == key[i]) & (kind != kind[i]) & (main | (np.arange(rows.size) > i))
+            first, j = np.nonzero(near & (part != part[i]) if crossing else near)
+            i = i[first, 0]
+            near = 5 * np.minimum(size[j], size[i]) >= 4 * np.maximum(size[j], size[i])
+            i, j = i[near], j[near]
+            for sketch in levels:
+                apart = _apart(sketch, i, j)
+                near = 9 * apart <= size[j] + size[i]
+                i, j, apart = i[near], j[near], apart[near]
+            yield rows[i], rows[j], apart
+
+
+def _with_partners(table: pa.Table) -> pa.Table:
+    """The rows of a block that may be linked with another component."""
+    keep = np.zeros(table.num_rows, bool)
+    for i, j, _ in _partners(table):
+        keep[i] = keep[j] = True
+    return table.select(["block", "key", "node", "root", "size", "part", "other"]).filter(pa.array(keep))
 
 
 def _near_pairs(table: pa.Table, nearest: bool) -> pa.Table:
-    """Pairs of different components that may be linked, from one block of nodes with a common key.
+    """Pairs of different components that may be linked, from one block of nodes with their keys.
 
     With ``nearest`` only the likeliest partner of each node outside the largest component.
     """
-    node, root, size, part = (table.column(c).to_numpy() for c in ("node", "root", "size", "part"))
-    sketches = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("bits").combine_chunks()]
-    width = min(map(len, sketches))
-    bits = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
-    coarse = np.bitwise_xor.reduce(bits.reshape(node.size, -1, min(width, COARSE)), axis=1)
-    roots, kind, count = np.unique(root, return_inverse=True, return_counts=True)
-    main = kind == np.argmax(count)
-    crossing = part.min() != part.max()
-    found: list[np.ndarray] = []
-    for i in np.flatnonzero(~main):
-        near = (kind != kind[i]) & (main | (np.arange(node.size) > i)) & (5 * np.minimum(size, size[i]) >= 4 * np.maximum(size, size[i]))
-        j = np.flatnonzero(near & (part != part[i]) if crossing else near)
-        for sketch in (coarse, bits):
-            apart = np.bitwise_count(sketch[j] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-            near = 9 * apart <= size[j] + size[i]
-            j, apart = j[near], apart[near]
-        if nearest and j.size:
-            j = j[[np.argmin(apart)]]
+    node = table.column("node").to_numpy()
+    found = [np.zeros((2, 0), np.int64)]
+    for i, j, apart in _partners(table):
+        if nearest:
+            order = np.lexsort((apart, i))
+            order = order[np.unique(i[order], return_index=True)[1]]
+            i, j = i[order], j[order]
         found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
-    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    a, b = np.concatenate(found, axis=1)
     return pa.table({"a": a, "b": b})
 
 
 def _pairs_between(groups: DataFrame, roots: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
     """Likely links between components, from groups of nodes that come from several.
 
-    The same group under many keys counts once. Groups beyond ``BLOCK`` nodes are compared part by part.
+    The same group under many keys counts once. Groups beyond ``BLOCK`` nodes are compared part by part,
+    and small ones share blocks, as each block costs a call.
     """
     rooted = groups.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     mixed = (rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
                                        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same"))
              .where("low <> high").groupBy("n", "same").agg(F.min("key").alias("key")))
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    blocks = (rooted.join(mixed.select("key", parts.alias("parts")), "key").join(sets.select("node", "size", "bits"), "node")
-              .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    return (blocks.groupBy("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    shared = F.pmod("key", F.lit(groups.count() // BLOCK + 1))
+    mixed = mixed.select("key", parts.alias("parts"), F.when(F.col("n") <= FEW, shared).otherwise(F.col("key")).alias("block"))
+    nodes = (rooted.join(mixed, "key").join(sets.select("node", "size", F.col("coarse").alias("bits")), "node")
+             .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    block = ("block", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    near = write_table(nodes.groupBy(*block).applyInArrow(_with_partners, "block long, key long, node long, root long, size long, part int, other int"), "near")
+    return (near.join(sets.select("node", "bits"), "node").groupBy(*block)
             .applyInArrow(lambda table: _near_pairs(table, nearest), "a long, b long").distinct())
 
 
 def _full_sets(batch: pa.RecordBatch) -> dict[str, object]:
     found, offsets = _sets(batch.column("text"))
     own = [found[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-    return {"node": batch.column("node"), "size": np.diff(offsets), "shingles": pa.array([s.tobytes() for s in own], pa.binary()),
-            "bits": pa.array([_bits(s) for s in own], pa.binary())}
+    bits = [np.frombuffer(_bits(s), np.uint64) for s in own]
+    coarse = [_folded(b, min(b.size, max(COARSE, b.size // 8))) for b in bits]
+    return {c: batch.column(c) for c in ("node", "hub", "leads")} | {"size": np.diff(offsets)} | {
+        name: pa.array([x.tobytes() for x in made], pa.binary()) for name, made in (("shingles", own), ("bits", bits), ("coarse", coarse))}
 
 
 def _common_keys(docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -223,14 +286,15 @@ def _rooted(docs: DataFrame) -> DataFrame:
         with scratch_tables(spark, "tables", "common-keys") as folder:  # the keys take much room, so they go first
             summary, groups = _common_keys(docs, folder)
 
-        # The sets of nodes that share a key with others, from one document each.
-        nodes = groups.select("node").distinct()
-        chosen = summary.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row"))
+        # The sets of nodes that share a key with others, from one document each, with the smallest hub of each node.
+        nodes = groups.groupBy("node").agg(F.min("hub").alias("hub"), F.max(F.expr("node = hub")).alias("leads"))
+        chosen = summary.join(nodes, "node").groupBy("node", "hub", "leads").agg(F.min("row").alias("row"))
         texts = docs.select("row", "text").join(chosen, "row")
-        sets = write_table(map_texts(texts, _full_sets, "node long, size long, shingles binary, bits binary", keep=("node",)), "sets")
+        sets = write_table(map_texts(texts, _full_sets, "node long, hub long, leads boolean, size long, shingles binary, bits binary, coarse binary",
+                                     keep=("node", "hub", "leads")), "sets")
 
-        hubs = groups.where("node <> hub").groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a"))
-        roots = components(_verified(hubs.select("a", "b"), sets))
+        members = sets.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b"), F.col("shingles").alias("set_b"))
+        roots = components(_compared(members.join(sets.where("leads").select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")))
         moved = True
         for nearest in (True, True, False):
             if moved or not nearest:  # else the likeliest partners are those of the pass before

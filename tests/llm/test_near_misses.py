@@ -10,7 +10,7 @@ from calyx.llm import similar
 def sketched(sets):
     keys = [np.sort(np.array(s, np.uint64)) for s in sets]
     rows = len(sets)
-    return pa.table({"node": np.arange(rows), "root": np.arange(rows), "size": np.fromiter(map(len, keys), np.int64, rows),
+    return pa.table({"block": np.zeros(rows, np.int64), "key": np.zeros(rows, np.int64), "node": np.arange(rows), "root": np.arange(rows), "size": np.fromiter(map(len, keys), np.int64, rows),
                      "part": np.zeros(rows, np.int64), "bits": pa.array([similar._bits(k) for k in keys], pa.binary())})
 
 
@@ -36,3 +36,16 @@ def test_near_misses_are_not_linked(spark):
     rows.append((1000, rows[7][1] + " end"))
     got = {r.doc_id: r.component_id for r in similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {i: 7 if i == 1000 else i for i, _ in rows}
+
+
+def test_blocks_only_get_full_sketches_of_nodes_with_a_possible_partner():
+    rng = np.random.default_rng(8)
+    shared = rng.integers(0, 2**63, 100)
+    strangers = [np.append(shared, rng.integers(0, 2**63, 500)) for _ in range(300)]  # a common passage, but similarity 0.09
+    copy = np.append(strangers[5][:-10], rng.integers(0, 2**63, 10))
+    table = sketched([*strangers, copy])
+    rows = table.num_rows
+    folded = pa.array([similar._folded(np.frombuffer(b, np.uint64), similar.COARSE).tobytes() for b in table["bits"].to_pylist()], pa.binary())
+    table = table.set_column(table.column_names.index("bits"), "bits", folded)
+    table = table.append_column("other", pa.array(np.zeros(rows, np.int64)))
+    assert similar._with_partners(table)["node"].to_pylist() == [5, 300]
