@@ -24,21 +24,19 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from calyx.llm.bpe import read_definition
-from calyx.llm.lexicon import Lexicon, one_by_one
+from calyx.llm.lexicon import Lexicon, joined, one_by_one
 from calyx.llm.words import map_texts, per_row, text_bytes
 from calyx.session import write_table
 from calyx.sources.tables import read_table
 
 #: Tokens of A after which a document gets another pair of pointers.
 STRIDE = 256
-#: Documents whose links are looked up at once.
-SCORED_ROWS = 500
 ALIGNED = "doc_id long, n_a long, n_b long, groups string, links array<struct<a: int, b: int>>"
 
 
@@ -76,7 +74,7 @@ def byte_level_tokenizer(definition: str) -> tuple[Lexicon, TokenBytes]:
     library.encode_special_tokens = True
     codes = byte_characters()
     tokens = [library.id_to_token(i) or "" for i in range(library.get_vocab_size())]
-    return (Lexicon(one_by_one(lambda pieces: [e.ids for e in library.encode_batch_fast(pieces, add_special_tokens=False)])),
+    return (Lexicon(joined(library)),
             TokenBytes([bytes(codes[c] for c in t) if all(c in codes for c in t) else t.encode() for t in tokens]))
 
 
@@ -203,33 +201,20 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 
 def with_link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``n_best`` and ``count_sum`` to ``aligned``.
+    """Add ``n_links``, ``n_best`` and ``count_sum`` to ``aligned``.
 
     ``count_sum`` adds up the counts of a document's links; ``n_best`` is how
     many of them have the highest count of their token of B. The counts are
-    as bounded as the vocabularies, so every task gets them all.
+    as bounded as the vocabularies, so every executor gets them all. The
+    column ``row`` of ``aligned`` has to tell its rows apart, also when they
+    are read again. Spark joins the links one by one, so the memory of a task
+    doesn't depend on how many its documents have.
     """
-    table = counts.toArrow()
-    a, b, n = (table.column(c).to_numpy().astype(np.int64) for c in ("a", "b", "n"))
-    best = np.zeros(int(b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(best, b, n)
-    keys = a << 32 | b
-    order = np.argsort(keys)
-    shared = aligned.sparkSession.sparkContext.broadcast((keys[order], n[order], (n == best[b])[order]))
-
-    def run(batches):
-        keys, n, is_best = shared.value
-        for batch in (whole.slice(i, SCORED_ROWS) for whole in batches for i in range(0, whole.num_rows, SCORED_ROWS)):
-            lists = batch.column("links")
-            flat = lists.flatten()
-            first = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-            at = np.searchsorted(keys, flat.field(0).to_numpy().astype(np.int64) << 32 | flat.field(1).to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(per_row(is_best[at], first)), pa.array(per_row(n[at], first))],
-                names=[*batch.schema.names, "n_best", "count_sum"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema)
-    return aligned.mapInArrow(run, f"{fields}, n_best long, count_sum long")
+    ranked = counts.withColumn("best", (F.col("n") == F.max("n").over(Window.partitionBy("b"))).cast("long"))
+    scores = (aligned.select("row", F.explode("links").alias("link")).select("row", "link.a", "link.b")
+              .join(F.broadcast(ranked), ["a", "b"]).groupBy("row")
+              .agg(F.count("*").alias("n_links"), F.sum("best").alias("n_best"), F.sum("n").alias("count_sum")))
+    return aligned.join(scores, "row", "left").fillna(0, ["n_links", "n_best", "count_sum"])
 
 
 def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -238,7 +223,7 @@ def aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     docs = read_table(spark, data_dir, "documents")
-    kept = write_table(aligned_texts(docs, read_definition(folder, "byte_bpe_50k.json"), model, checksum=True), "token-links")
-    n_links = F.size("links").cast("long")
+    aligned = aligned_texts(docs, read_definition(folder, "byte_bpe_50k.json"), model, checksum=True)
+    kept = write_table(aligned.withColumn("row", F.monotonically_increasing_id()), "token-links")
     return with_link_scores(kept, link_counts(kept)).select(
-        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from calyx.llm.alignment import aligned_documents, byte_characters, common_ends
+from calyx.llm.alignment import aligned_documents, byte_characters, common_ends, link_counts, with_link_scores
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -24,6 +24,14 @@ def test_pointers_meet_where_both_end():
     assert (ends[0][a] == ends[1][b]).all() and ends[0][a].tolist() == np.intersect1d(*ends).tolist()
 
 
+def test_links_are_scored_one_by_one_and_not_in_batches_of_documents(spark):
+    rows = [(0, 7, [(1, 1), (1, 1), (2, 1)]), (1, 7, []), (2, None, [(5, 1), (3, 4)])]
+    aligned = spark.createDataFrame(rows, "row long, doc_id long, links array<struct<a: int, b: int>>")
+    scored = with_link_scores(aligned, link_counts(aligned)).select("row", "doc_id", "n_links", "n_best", "count_sum")
+    assert sorted(map(tuple, scored.collect())) == [(0, 7, 3, 2, 5), (1, 7, 0, 0, 0), (2, None, 2, 1, 2)]
+    assert "InArrow" not in scored._jdf.queryExecution().toString()
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
 def test_documents_match_a_plain_merge(spark, odd_rows, scratch):
     folder = os.environ["TOKENIZER_DIR"]
