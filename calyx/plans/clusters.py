model_inertia_comparison: compute each distance to a saved centre once

Symptom: scoring 2.1 million delivered readings with four saved models (19 centres) took 1049 CPU seconds per GB of input, nearly all of it in the stage that finds the nearest centres (57 s of task time).
Evidence: the generated method of that stage had 31,550 bytes, as every distance stood in it three times; the JVM compiles no method over 8,000 bytes, so it was interpreted row by row.
Fix: the assignments are a column of their own before they become rows, and explode_outer keeps Spark from adding a filter that repeats all distances. The longest method now has 3,123 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1695 -> 252 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 131 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9198 -> 627 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 234 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1672 -> 280 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 132 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -179,6 +179,17 @@ def _model_assignments(models: dict) -> Column:
         for mid, centres in sorted(models.items())])
 
 
+def _scored_by_model(rows: DataFrame, models: dict) -> DataFrame:
+    """A row ``m`` of :func:`_model_assignments` for every row and saved model.
+
+    The assignments are a column first and only then rows, so that each
+    distance is computed once and in short methods, which the JVM compiles.
+    A plain ``explode`` would add a filter on the array's size, and with it
+    all distances again.
+    """
+    return rows.select(_model_assignments(models).alias("models")).select(F.explode_outer("models").alias("m"))
+
+
 def cluster_sizes_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per centre of every saved model; all models scored in one pass."""
     models = all_models(common.centre_sets(spark, data_dir), FEATURES)
@@ -194,7 +205,7 @@ def cluster_sizes_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_inertia_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved model: centres, rows scored and mean squared distance."""
     models = all_models(common.centre_sets(spark, data_dir), FEATURES)
-    scored = common.valid(spark, data_dir).select(F.explode(_model_assignments(models)).alias("m"))
+    scored = _scored_by_model(common.valid(spark, data_dir), models)
     agg = scored.groupBy(F.col("m.model_id").alias("model_id")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("m.near.sq_distance").alias("mean_sq_distance"))
     ks = spark.createDataFrame([(m, len(cs)) for m, cs in models.items()], "model_id bigint, k int")

@@ -55,6 +55,13 @@ def test_no_python_in_the_plan(spark, folder, job):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize("job", [clusters.model_inertia_comparison])
+def test_each_distance_to_a_saved_centre_is_computed_once(spark, folder, job):
+    """Distances repeated in a filter or generator make methods too long for the JVM to compile."""
+    with_distances = [line for line in plan_of(job(spark, folder)).splitlines() if "array_min" in line]
+    assert len(with_distances) == 1 and "Project" in with_distances[0]
+
+
 def test_label_cleaning_runs_on_distinct_labels_only(spark, folder):
     # The cleaned map is written first; the job itself joins that small table.
     plan = plan_of(labels.canonical_label_counts(spark, folder))
