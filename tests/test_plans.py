@@ -55,7 +55,7 @@ def test_no_python_in_the_plan(spark, folder, job):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("job", [clusters.model_inertia_comparison])
+@pytest.mark.parametrize("job", [clusters.model_inertia_comparison, clusters.cluster_sizes_by_model])
 def test_each_distance_to_a_saved_centre_is_computed_once(spark, folder, job):
     """Distances repeated in a filter or generator make methods too long for the JVM to compile."""
     with_distances = [line for line in plan_of(job(spark, folder)).splitlines() if "array_min" in line]

@@ -35,3 +35,8 @@ def test_spread_around_saved_centres(spark, store):
     found = sorted(map(tuple, clusters.model_inertia_comparison(spark, store).collect()))
     # Squared distances: 0, 1, 4 and 0 to the first model, 4, 9, 0 and 4 to the second.
     assert found == [(1, 3, 4, 1.25), (2, 1, 4, 4.25)]
+
+
+def test_sizes_around_saved_centres(spark, store):
+    found = sorted(map(tuple, clusters.cluster_sizes_by_model(spark, store).collect()))
+    assert found == [(1, 0, 2), (1, 1, 2), (1, 2, 0), (2, 5, 4)]
