@@ -233,8 +233,11 @@ def _near_pairs(table: pa.Table, nearest: bool) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def _pairs_between(groups: DataFrame, roots: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
-    """Likely links between components, from groups of nodes that come from several.
+def _pairs_between(groups: DataFrame, roots: DataFrame, sets: DataFrame, nearest: bool) -> tuple[DataFrame, DataFrame]:
+    """Likely links between components, from groups of nodes that come from several, and what is left of the groups.
+
+    Left are the nodes that may be linked with another component. As components only ever merge, no other
+    node can have a partner in a later pass.
 
     The same group under many keys counts once. Groups beyond ``BLOCK`` nodes are compared part by part,
     and small ones share blocks, as each block costs a call.
@@ -251,8 +254,9 @@ def _pairs_between(groups: DataFrame, roots: DataFrame, sets: DataFrame, nearest
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     block = ("block", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     near = write_table(nodes.groupBy(*block).applyInArrow(_with_partners, "block long, key long, node long, root long, size long, part int, other int"), "near")
-    return (near.join(sets.select("node", "bits"), "node").groupBy(*block)
-            .applyInArrow(lambda table: _near_pairs(table, nearest), "a long, b long").distinct())
+    pairs = (near.join(sets.select("node", "bits"), "node").groupBy(*block)
+             .applyInArrow(lambda table: _near_pairs(table, nearest), "a long, b long").distinct())
+    return pairs, near.select("key", "node").distinct()
 
 
 def _full_sets(batch: pa.RecordBatch) -> dict[str, object]:
@@ -298,7 +302,8 @@ def _rooted(docs: DataFrame) -> DataFrame:
         moved = True
         for nearest in (True, True, False):
             if moved or not nearest:  # else the likeliest partners are those of the pass before
-                links = _verified(_pairs_between(groups, roots, sets, nearest), sets)
+                pairs, groups = _pairs_between(groups, roots, sets, nearest)
+                links = _verified(pairs, sets)
                 moved = not links.isEmpty()
                 roots = merged_components(roots, links) if moved else roots
 

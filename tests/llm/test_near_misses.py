@@ -49,3 +49,19 @@ def test_blocks_only_get_full_sketches_of_nodes_with_a_possible_partner():
     table = table.set_column(table.column_names.index("bits"), "bits", folded)
     table = table.append_column("other", pa.array(np.zeros(rows, np.int64)))
     assert similar._with_partners(table)["node"].to_pylist() == [5, 300]
+
+
+def test_later_passes_only_get_nodes_with_a_possible_partner(spark, monkeypatch):
+    seen, pairs_between = [], similar._pairs_between
+
+    def counted(groups, *rest):
+        seen.append(groups.count())
+        return pairs_between(groups, *rest)
+
+    monkeypatch.setattr(similar, "_pairs_between", counted)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(3)]
+    rows += [(3, rows[0][1]), (None, rows[0][1]), (4, None), (5, "")]  # a copy, a row without an id, and no words
+    got = [(r.doc_id, r.component_id) for r in similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got, key=str) == sorted([(0, 0), (1, 0), (2, 0), (3, 0), (None, 0), (4, 4), (5, 5)], key=str)
+    assert seen[0] > 0 and seen[-1] == 0  # all are in one component after the first comparison
